@@ -8,6 +8,10 @@ import pytest
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
+# Python workers start in their own processes: let them import the library.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (str(ROOT), os.environ.get("PYTHONPATH", "")) if p
+)
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +46,27 @@ def data_dir(sf: str) -> str:
     if not base:
         pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(base, sf)
+
+
+def duck(folder: str):
+    """A DuckDB connection with every table of ``folder`` as a view."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+def canon(rows):
+    """Rows as a sorted list of tuples with floats rounded, for comparison."""
+    import math
+
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else round(v, 6)
+        return v
+
+    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
