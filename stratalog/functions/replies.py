@@ -28,14 +28,20 @@ def strip_fences(reply: Column) -> Column:
     return strip_ws(F.regexp_replace(reply, FENCE_PATTERN, ""))
 
 
-def decode_reply(reply: Column) -> Column:
+def reply_object(reply: Column) -> Column:
+    """The reply's JSON object (keys as VARIANT), or null when it is not one."""
+    return json_object(strip_fences(reply), REPLY_KEYS)
+
+
+def decode_reply(reply: Column, obj: Column | None = None) -> Column:
     """Struct ``(ok, timestamp, level, service, message)`` from a reply.
 
     ``ok`` is true when the unfenced reply is one strict JSON object. Values
     are strings as given, other JSON values as JSON text, absent or null keys
-    as null. A null reply is not ok.
+    as null. A null reply is not ok. ``obj`` may carry the already parsed
+    object (:func:`reply_object`) so that it is parsed once.
     """
-    obj = json_object(strip_fences(reply), REPLY_KEYS)
+    obj = reply_object(reply) if obj is None else obj
     ok = F.coalesce(obj.isNotNull(), F.lit(False))
     return F.struct(
         ok.alias("ok"),

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratalog.functions.replies import decode_reply, normalize_reply
+from stratalog.functions.replies import decode_reply, normalize_reply, reply_object
 
 
 class ModelClient(Protocol):
@@ -115,17 +115,27 @@ def latest_reply_per_id(replies: DataFrame) -> DataFrame:
     )
 
 
+def with_decoded(rows: DataFrame, reply_col: str = "reply") -> DataFrame:
+    """Add struct ``decoded`` (ok and the four values) of each row's reply.
+
+    The reply is parsed once into its own column, which Spark does not inline
+    into every use.
+    """
+    parsed = rows.withColumn("__obj", reply_object(F.col(reply_col)))
+    return parsed.withColumn("decoded", decode_reply(F.col(reply_col), F.col("__obj"))).drop("__obj")
+
+
 def decode_replies(replies: DataFrame) -> DataFrame:
     """``request_id, ok`` and the four decoded values of every reply row."""
-    d = decode_reply(F.col("reply"))
-    return replies.select("request_id", d.alias("d")).select(
-        "request_id", "d.ok", "d.timestamp", "d.level", "d.service", "d.message"
+    return with_decoded(replies.select("request_id", "reply")).select(
+        "request_id", "decoded.ok", "decoded.timestamp", "decoded.level", "decoded.service", "decoded.message"
     )
 
 
 def model_fields(rows: DataFrame, reply_col: str = "reply", raw_col: str = "raw_text") -> DataFrame:
     """Add the normalised four fields of each row's reply (struct ``fields``)."""
-    return rows.withColumn("fields", normalize_reply(decode_reply(F.col(reply_col)), F.col(raw_col)))
+    d = with_decoded(rows, reply_col)
+    return d.withColumn("fields", normalize_reply(F.col("decoded"), F.col(raw_col))).drop("decoded")
 
 
 def normalize_replies(replies: DataFrame) -> DataFrame:
