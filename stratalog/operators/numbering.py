@@ -25,7 +25,8 @@ _SEG_MIN = "__seg_min"
 _SEG_OFFSET = "__seg_offset"
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back."""
     from stratalog.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
@@ -87,5 +88,5 @@ def dense_number(
         .withColumn(_POS, F.monotonically_increasing_id())
         .drop("__tie")
     )
-    laid = _materialise(laid)
+    laid = materialise(laid)
     return number_segments(laid, ["__part"], start, id_col).drop("__part", _POS)

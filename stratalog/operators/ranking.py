@@ -6,7 +6,8 @@ value)`` with a per-row tiebreaker, so even a hot group or a hot value is
 spread over many tasks. Each row's rank inside its group is its position in
 its partition plus the rows of that group in earlier partitions, taken from a
 small per-partition summary (at most partitions + groups rows). Only the rows
-at the requested ranks are kept.
+at the requested ranks are kept. The narrow layout is materialised once with a
+reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratalog.operators.numbering import materialise
+
 RankFn = Callable[[Column], Column]
 
 
@@ -55,6 +58,10 @@ def values_at_ranks(
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__tie")
     )
+    # Both the summary and the ranked rows read this layout: materialise the
+    # narrow columns once so they see the same rows and the input is computed
+    # once.
+    laid = materialise(laid)
     summary = laid.groupBy("__part", *groups).agg(
         F.count(F.lit(1)).alias("__cnt"), F.min("__pos").alias("__pmin")
     )

@@ -9,6 +9,7 @@ from stratalog.operators.model import (
     RecordedReplies,
     decode_replies,
     latest_reply_per_id as latest_replies,
+    model_fields,
     normalize_replies,
 )
 from stratalog.operators.parsing import FIELD_COLUMNS, parse_regex
@@ -71,15 +72,13 @@ FROM (SELECT model, id, count(*) AS n, count(*) FILTER (WHERE reply IS NULL) AS
 
 def agreement(replies: DataFrame) -> DataFrame:
     """Per model: rows, and per field how often the model and the regex rule
-    agree (equal, or both null)."""
-    model = normalize_replies(replies).select(
-        "request_id", *[F.col(c).alias(f"m_{c}") for c in FIELD_COLUMNS]
-    )
-    rx = parse_regex(replies.where(F.col("reply").isNotNull()).select("request_id", "model", "raw_text"))
-    j = rx.join(model, "request_id")
-    return j.groupBy("model").agg(
+    agree (equal, or both null). Both parses run on the same row, so the
+    table is read once and aggregated map-side."""
+    rows = replies.where(F.col("reply").isNotNull()).select("model", "raw_text", "reply")
+    both = parse_regex(model_fields(rows))
+    return both.groupBy("model").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).eqNullSafe(F.col(f"m_{c}"))).alias(f"{c}_same") for c in FIELD_COLUMNS],
+        *[F.count_if(F.col(c).eqNullSafe(F.col(f"fields.{c}"))).alias(f"{c}_same") for c in FIELD_COLUMNS],
     )
 
 

@@ -227,3 +227,33 @@ def test_level_classifier_holdout_accuracy(spark):
     acc = held.agg(F.avg((F.col("predicted_level") == F.col("level")).cast("double"))).first()[0]
     assert acc >= 0.9
     assert out.count() == read_table(spark, folder, "raw_logs").count()
+
+
+LOG_LINE = re.compile(r"\[([^\]]+)\]\s+([A-Z]+)\s+\(([^)]+)\):\s*(.+)")
+
+
+def py_regex(raw):
+    m = LOG_LINE.search(raw or "")
+    if not m:
+        return (None, "UNKNOWN", "unknown", (raw or "").strip())
+    return tuple(g.strip() for g in m.groups())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parser_agreement(spark, scale):
+    folder = data_dir(scale)
+    want = defaultdict(lambda: [0] * 5)
+    for r in table(folder, "model_replies"):
+        if r["reply"] is None:
+            continue
+        ok, ts, lvl, svc, msg = py_decode(r["reply"])
+        fallback = r["raw_text"].strip(WS)
+        model = (ts, (lvl or "UNKNOWN").upper(), svc or "unknown", msg or fallback) if ok else (
+            None, "UNKNOWN", "unknown", fallback)
+        rx = py_regex(r["raw_text"])
+        w = want[r["model"]]
+        w[0] += 1
+        for i in range(4):
+            w[i + 1] += same(rx[i], model[i]) or (rx[i] is None and model[i] is None)
+    got = {r.model: list(r)[1:] for r in replies.parser_agreement_by_field(spark, folder).collect()}
+    assert got == dict(want)
