@@ -44,7 +44,8 @@ def number_segments(
 
     ``df`` must carry ``__pos``: a value that increases by exactly one from row
     to row inside a segment (``monotonically_increasing_id`` computed right
-    after the rows were laid out). Segments are ordered by ``segment_cols``.
+    after the rows were laid out, with the Spark partition id among the
+    segment columns). Segments are ordered by ``segment_cols``.
     """
     seg = df.groupBy(*segment_cols).agg(
         F.count(F.lit(1)).alias("__seg_rows"), F.min(_POS).alias(_SEG_MIN)
