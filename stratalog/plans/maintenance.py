@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stratalog.functions.times import event_time
 from stratalog.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from stratalog.sources import files
-from stratalog.sources.tables import Warehouse, _guard_required
+from stratalog.sources.tables import Warehouse, guard_required
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def replace_table(spark: SparkSession, path: str, rows: DataFrame, schema: Struc
     tag = uuid.uuid4().hex[:12]
     staging = f"{path}.__next-{tag}"
     previous = f"{path}.__prev-{tag}"
-    out = _guard_required(rows, schema)
+    out = guard_required(rows, schema)
     if files_out:
         out = out.coalesce(files_out)
     from pyspark.sql import Observation

@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) that state the pipeline's rules in SQL.
 
-They are used to write reference SQL for the reports, which tests run over
+They state the reports in SQL; tests run those statements over
 the same tables to check the Spark jobs.
 """
 

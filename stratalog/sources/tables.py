@@ -79,7 +79,7 @@ class Warehouse:
         self.silver().createOrReplaceTempView(f"{prefix}{SILVER_TABLE}")
 
 
-def _guard_required(rows: DataFrame, schema: StructType) -> DataFrame:
+def guard_required(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order, failing the job on a null in a
     required column (Parquet does not enforce NOT NULL)."""
     cols = []
@@ -100,7 +100,7 @@ def append(rows: DataFrame, path: str, schema: StructType, skip_empty_check: boo
     rows are not empty pass ``skip_empty_check``). The count comes from the
     write job itself, so the rows are computed once.
     """
-    rows = _guard_required(rows, schema)
+    rows = guard_required(rows, schema)
     if not skip_empty_check and rows.isEmpty():
         return 0
     obs = Observation("appended")

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL gives the same rows as DuckDB running it."""
+"""Every report that is also written in SQL gives the same rows as DuckDB running that SQL."""
 
 import pytest
 
