@@ -257,3 +257,35 @@ def test_parser_agreement(spark, scale):
             w[i + 1] += same(rx[i], model[i]) or (rx[i] is None and model[i] is None)
     got = {r.model: list(r)[1:] for r in replies.parser_agreement_by_field(spark, folder).collect()}
     assert got == dict(want)
+
+
+def rank_ok(values, v, q, tolerance):
+    """``v`` sits at a rank within ``tolerance`` rows of the exact ``q`` rank."""
+    values = sorted(values)
+    n = len(values)
+    target = q * n
+    lo = sum(1 for x in values if x < v)
+    hi = sum(1 for x in values if x <= v)
+    return lo - tolerance <= target <= hi + tolerance
+
+
+def test_approx_quantile_ranks(spark):
+    folder = data_dir("sf0.01")
+    from stratalog.plans.bronze_reports import ingest_lags
+    from stratalog.plans.silver_reports import latency_values
+    from stratalog.sources.tables import read_table
+
+    lags = defaultdict(list)
+    for r in ingest_lags(read_table(spark, folder, "raw_logs")).collect():
+        lags[r.source].append(r.lag)
+    for r in approx.approx_ingest_lag_quantiles(spark, folder).collect():
+        vals = lags[r.source]
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert rank_ok(vals, v, q, max(1, 0.01 * len(vals))), (r.source, q)
+    lat = defaultdict(list)
+    for r in latency_values(read_table(spark, folder, "structured_logs")).collect():
+        lat[r.service].append(r.value)
+    for r in approx.approx_latency_quantiles(spark, folder).collect():
+        vals = lat[r.service]
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            assert rank_ok(vals, v, q, max(1, 0.01 * len(vals))), (r.service, q)
