@@ -106,7 +106,11 @@ def export_by_day(silver: DataFrame, out_path: str, partitions: int | None = Non
     writers while each writer touches few folders.
     """
     spark = silver.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Writing many small folders is bound by per-file latency, not CPU: use
+    # at least four writers per core.
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism
+    )
     rows = silver.select(*SILVER_COLUMNS).withColumn("day", F.to_date(event_time(F.col("timestamp"))))
     out = (
         rows.withColumn("service_value", F.col("service"))
