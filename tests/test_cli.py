@@ -1,0 +1,26 @@
+"""The command line drives the jobs end to end on made-up landing files."""
+
+import os
+
+from stratalog.cli import main
+from stratalog.sources.tables import Warehouse
+
+
+def test_cli_round_trip(spark, scratch_dir, capsys):
+    land = os.path.join(scratch_dir, "landing")
+    os.makedirs(land)
+    # Made-up landing file mixing envelopes, plain lines and blanks.
+    with open(os.path.join(land, "app.jsonl"), "w") as fh:
+        fh.write('{"raw": "[t1] WARN (auth): slow login"}\n\n[t2] ERROR (pay): declined\nplain words\n')
+    wh_dir = os.path.join(scratch_dir, "wh")
+    assert main(["--warehouse", wh_dir, "init"]) == 0
+    assert main(["--warehouse", wh_dir, "ingest", land]) == 0
+    assert main(["--warehouse", wh_dir, "run"]) == 0
+    assert main(["--warehouse", wh_dir, "run"]) == 0
+    assert main(["--warehouse", wh_dir, "show", "silver", "--limit", "2"]) == 0
+    out = capsys.readouterr().out
+    assert "ingested 3 record(s)" in out and "parsed 3 record(s)" in out and "parsed 0 record(s)" in out
+    wh = Warehouse(spark, wh_dir)
+    assert sorted((r.id, r.level, r.service) for r in wh.silver().collect()) == [
+        (1, "WARN", "auth"), (2, "ERROR", "pay"), (3, "UNKNOWN", "unknown")]
+    assert {r.source for r in wh.bronze().collect()} == {"app.jsonl"}
