@@ -162,9 +162,10 @@ def rule_breaks(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return s.select("id", "parsed_at", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("rule"))
 
 
-def quarantine(bronze: DataFrame, silver: DataFrame, out_path: str) -> DataFrame:
-    """Write the rule breaks to ``out_path`` (replacing it) and return them."""
+def quarantine(bronze: DataFrame, silver: DataFrame, out_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rule breaks to ``out_path`` and return them. An existing
+    folder is refused unless ``mode`` says otherwise (``"overwrite"``)."""
     breaks = rule_breaks(bronze, silver)
-    breaks.write.mode("overwrite").parquet(out_path)
+    breaks.write.mode(mode).parquet(out_path)
     spark = silver.sparkSession
     return spark.read.schema(breaks.schema).parquet(out_path)

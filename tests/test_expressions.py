@@ -8,6 +8,7 @@ from stratalog.functions.times import event_time
 from stratalog.operators.envelope import unwrap
 from stratalog.functions.replies import decode_reply, normalize_reply
 
+# Inputs below are made up for the test, many deliberately malformed.
 REGEX_CASES = [
     ("[t] INFO (a): x", ["t", "INFO", "a", "x"]),
     ("[t] INFO   (a): x", ["t", "INFO", "a", "x"]),

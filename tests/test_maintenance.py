@@ -12,6 +12,7 @@ from stratalog.sources.tables import Warehouse
 
 T1, T2, T3 = datetime(2026, 10, 1, 0, 0), datetime(2026, 10, 2, 0, 0), datetime(2026, 10, 3, 0, 0)
 
+# Rows made up for the test, including broken ones.
 SILVER_ROWS = [
     (1, "2026-10-01 10:00:00", "INFO", "a", "m1", "regex", T1),
     (1, "2026-10-01 10:00:00", "INFO", "a", "m0", "regex", T1),   # same time and parser: least message wins
