@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,19 +45,12 @@ class Warehouse:
     def silver_path(self) -> str:
         return self.path(SILVER_TABLE)
 
-    def _exists(self, path: str, schema: StructType) -> bool:
-        try:
-            self.spark.read.schema(schema).parquet(path).schema
-            return True
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return False
-            raise
-
     def ensure_tables(self) -> None:
         """Create both tables if absent; existing data is kept."""
+        from stratalog.sources import files
+
         for path, schema in ((self.bronze_path, BRONZE_SCHEMA), (self.silver_path, SILVER_SCHEMA)):
-            if not self._exists(path, schema):
+            if not files.exists(self.spark, path):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def bronze(self) -> DataFrame:
