@@ -11,10 +11,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Shuffle partitions are left to the cluster: set spark.sql.shuffle.partitions
+# to about (largest shuffle input / 256 MB); adaptive execution then merges
+# small partitions and splits skewed join partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
