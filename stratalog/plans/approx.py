@@ -26,6 +26,7 @@ def distinct_services(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct regex services per source (HyperLogLog++)."""
     return distinct_services(read_table(spark, folder, BRONZE_TABLE))
 
 
@@ -38,6 +39,7 @@ def lag_quantiles(bronze: DataFrame) -> DataFrame:
 
 
 def approx_ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 ingest lag (seconds) per source."""
     return lag_quantiles(read_table(spark, folder, BRONZE_TABLE))
 
 
@@ -50,6 +52,7 @@ def latency_quantiles(silver: DataFrame) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50 and p95 message latency (ms) per service."""
     return latency_quantiles(read_table(spark, folder, SILVER_TABLE))
 
 
@@ -80,6 +83,7 @@ def heavy_hitters(df: DataFrame, col: str = "message", share: float = 0.001) ->
 
 
 def heavy_hitter_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages held by at least 0.1% of structured rows, with their counts."""
     return heavy_hitters(read_table(spark, folder, SILVER_TABLE), "message", 0.001)
 
 
@@ -90,4 +94,5 @@ def review_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42) ->
 
 
 def sample_bronze_for_review(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A seeded 1% Bernoulli sample of raw rows for human review."""
     return review_sample(read_table(spark, folder, BRONZE_TABLE), 0.01, seed)

@@ -20,6 +20,7 @@ DAY_MICROS = 86_400_000_000
 
 
 def _bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table of a folder of tables."""
     return read_table(spark, folder, BRONZE_TABLE)
 
 
@@ -71,6 +72,7 @@ def late(bronze: DataFrame, threshold_micros: int = DAY_MICROS) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose event time is more than a day before their ingest time."""
     return late(_bronze(spark, folder))
 
 
@@ -103,6 +105,7 @@ def lag_by_source(bronze: DataFrame) -> DataFrame:
 
 
 def ingest_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source: rows with a readable time, exact median lag and worst lag."""
     return lag_by_source(_bronze(spark, folder))
 
 
@@ -117,12 +120,14 @@ GROUP BY source
 # --- volume and batches -------------------------------------------------------
 
 def hourly_volume(bronze: DataFrame) -> DataFrame:
+    """Raw rows per source and ingest hour."""
     return bronze.groupBy(
         "source", F.date_trunc("hour", "ingested_at").cast("timestamp_ntz").alias("hour")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def hourly_volume_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows ingested per source per hour."""
     return hourly_volume(_bronze(spark, folder))
 
 
@@ -146,6 +151,7 @@ def batch_audit(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per ingest batch with its size, id range and whether ids are dense."""
     return batch_audit(_bronze(spark, folder))
 
 
@@ -192,6 +198,7 @@ def id_gaps(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of ids missing between consecutive distinct raw ids."""
     return id_gaps(_bronze(spark, folder))
 
 
@@ -221,6 +228,7 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_bronze_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids held by more than one raw row, with distinct texts and sources."""
     return repeated_ids(_bronze(spark, folder))
 
 
@@ -260,6 +268,7 @@ def reingested(bronze: DataFrame) -> DataFrame:
 
 
 def reingested_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw texts ingested in two or more batches."""
     return reingested(_bronze(spark, folder))
 
 
@@ -279,6 +288,7 @@ def dedup_text(bronze: DataFrame) -> DataFrame:
 
 
 def dedup_bronze_text(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct raw text with its first id, copies and first ingest time."""
     return dedup_text(_bronze(spark, folder))
 
 
@@ -291,6 +301,7 @@ FROM raw_logs GROUP BY raw_text
 # --- parse quality ------------------------------------------------------------
 
 def unmatched_rate(bronze: DataFrame) -> DataFrame:
+    """Per source: rows, rows the regex rule cannot structure, and their share."""
     p = parse_regex(bronze.select("raw_text", "source"))
     return (
         p.groupBy("source")
@@ -300,6 +311,7 @@ def unmatched_rate(bronze: DataFrame) -> DataFrame:
 
 
 def unmatched_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of raw rows per source that the regex rule cannot structure."""
     return unmatched_rate(_bronze(spark, folder))
 
 
@@ -319,6 +331,7 @@ def multiline(bronze: DataFrame) -> DataFrame:
 
 
 def multiline_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows spanning several lines, with the message the regex keeps."""
     return multiline(_bronze(spark, folder))
 
 

@@ -122,6 +122,7 @@ def export_by_day(silver: DataFrame, out_path: str, partitions: int | None = Non
 
 
 def read_export(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows written by :func:`export_by_day`, with exact service and day values."""
     stored = StructType(
         [f for f in SILVER_SCHEMA.fields if f.name != "service"]
         + [

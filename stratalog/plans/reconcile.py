@@ -10,6 +10,7 @@ from stratalog.sources.tables import BRONZE_TABLE, SILVER_TABLE, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The raw and structured tables of a folder of tables."""
     return read_table(spark, folder, BRONZE_TABLE), read_table(spark, folder, SILVER_TABLE)
 
 
@@ -26,6 +27,7 @@ WHERE NOT EXISTS (SELECT 1 FROM structured_logs s WHERE s.id = b.id)
 
 
 def orphans(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Silver rows whose id has no bronze row."""
     return silver.join(bronze.select("id"), "id", "left_anti")
 
 
@@ -62,6 +64,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def bronze_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row health summary of the raw and structured tables."""
     bronze, silver = _tables(spark, folder)
     return reconcile(bronze, silver)
 
@@ -89,6 +92,7 @@ def backlog(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def parse_backlog_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending raw rows per source with the oldest waiting ingest time."""
     bronze, silver = _tables(spark, folder)
     return backlog(bronze, silver)
 

@@ -20,6 +20,7 @@ REPLIES_TABLE = "model_replies"
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured model replies of a folder of tables."""
     return read_table(spark, folder, REPLIES_TABLE)
 
 
@@ -59,6 +60,7 @@ def retry_stats(replies: DataFrame) -> DataFrame:
 
 
 def reply_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Model request outcomes per model: requests, failures, ids and retried ids."""
     return retry_stats(_replies(spark, folder))
 
 
@@ -83,6 +85,7 @@ def agreement(replies: DataFrame) -> DataFrame:
 
 
 def parser_agreement_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, how often its replies agree with the regex rule on each field."""
     return agreement(_replies(spark, folder))
 
 

@@ -21,10 +21,12 @@ LATENCY_PATTERN = r"([0-9]+)ms"
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The structured table of a folder of tables."""
     return read_table(spark, folder, SILVER_TABLE)
 
 
 def with_event_time(silver: DataFrame) -> DataFrame:
+    """Silver rows with the typed ``event_time`` of their timestamp text."""
     return silver.withColumn("event_time", event_time(F.col("timestamp")))
 
 
@@ -36,6 +38,7 @@ def level_counts(silver: DataFrame) -> DataFrame:
 
 
 def level_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Structured rows per (service, level) as stored."""
     return level_counts(_silver(spark, folder))
 
 
@@ -47,10 +50,12 @@ SELECT service, level, count(*) AS n FROM structured_logs GROUP BY service, leve
 # --- typed event time ---------------------------------------------------------
 
 def event_times(silver: DataFrame) -> DataFrame:
+    """``id, parsed_at, event_time`` of every silver row."""
     return with_event_time(silver).select("id", "parsed_at", "event_time")
 
 
 def event_time_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each structured row's timestamp text read as a typed time."""
     return event_times(_silver(spark, folder))
 
 
@@ -62,6 +67,7 @@ SELECT id, parsed_at, event_time FROM {silver_with_time_sql()} s
 # --- service inventory --------------------------------------------------------
 
 def services(silver: DataFrame) -> DataFrame:
+    """Per service: rows and the range of readable event times."""
     return with_event_time(silver).groupBy("service").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("event_time").alias("first_event"),
@@ -70,6 +76,7 @@ def services(silver: DataFrame) -> DataFrame:
 
 
 def service_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every service with its row count and event-time range."""
     return services(_silver(spark, folder))
 
 
@@ -92,6 +99,7 @@ def hourly_errors(silver: DataFrame) -> DataFrame:
 
 
 def error_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rows per service per event hour."""
     return hourly_errors(_silver(spark, folder))
 
 
@@ -118,6 +126,7 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
 
 
 def service_level_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per event day, service and level with subtotals."""
     return daily_rollup(_silver(spark, folder)).select("day", "service", "level", "n", "is_total")
 
 
@@ -159,6 +168,7 @@ def top_messages(silver: DataFrame, level: str = "ERROR", k: int = 10) -> DataFr
 
 
 def top_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent error messages of each service (ties share a rank)."""
     return top_messages(_silver(spark, folder))
 
 
@@ -189,6 +199,7 @@ def first_errors(silver: DataFrame) -> DataFrame:
 
 
 def first_error_per_service_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest error row of each service on each event day."""
     return first_errors(_silver(spark, folder))
 
 
@@ -243,6 +254,7 @@ def level_drift(silver: DataFrame) -> DataFrame:
 
 
 def level_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of each level per service and its change since the previous day with rows."""
     return level_drift(_silver(spark, folder))
 
 
@@ -273,6 +285,7 @@ def search(silver: DataFrame, term: str = "timeout") -> DataFrame:
 
 
 def search_messages(spark: SparkSession, folder: str, term: str = "timeout") -> DataFrame:
+    """Structured rows whose message contains ``term``, ignoring case."""
     return search(_silver(spark, folder), term)
 
 
@@ -302,6 +315,7 @@ def latency_stats(silver: DataFrame) -> DataFrame:
 
 
 def message_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank p50 and p95 and the maximum of each service's latencies."""
     return latency_stats(_silver(spark, folder))
 
 
@@ -352,6 +366,7 @@ def error_spikes(silver: DataFrame, window_hours: int = 24, sigmas: float = 3.0)
 
 
 def error_spike_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours where a service's errors exceed mean + 3 sd of its previous 24 hours."""
     return error_spikes(_silver(spark, folder))
 
 
@@ -390,6 +405,7 @@ def repeated_ids(silver: DataFrame) -> DataFrame:
 
 
 def duplicate_silver_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids with more than one structured row."""
     return repeated_ids(_silver(spark, folder))
 
 
@@ -411,6 +427,7 @@ def run_audit(silver: DataFrame) -> DataFrame:
 
 
 def silver_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per parse run with its size, id range and unmatched rows."""
     return run_audit(_silver(spark, folder))
 
 

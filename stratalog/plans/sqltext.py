@@ -16,6 +16,7 @@ TIME_PATTERN_LITERAL = "'" + EVENT_TIME_PATTERN + "'"
 
 
 def strip_sql(expr: str) -> str:
+    """SQL that strips Python's white space from an expression."""
     return f"trim({expr}, {WS_LITERAL})"
 
 
@@ -36,6 +37,7 @@ def regex_fields_sql(raw: str = "raw_text") -> str:
 
 
 def event_time_sql(ts: str = "timestamp") -> str:
+    """SQL that reads timestamp text as a typed time (null for other shapes)."""
     norm = f"replace(replace(regexp_replace({ts}, 'Z$', ''), 'T', ' '), ',', '.')"
     return (
         f"CASE WHEN regexp_matches({ts}, {TIME_PATTERN_LITERAL}) "
@@ -52,4 +54,5 @@ def parsed_bronze_sql() -> str:
 
 
 def silver_with_time_sql() -> str:
+    """A subquery of structured_logs with ``event_time``."""
     return f"(SELECT *, {event_time_sql('timestamp')} AS event_time FROM structured_logs)"
