@@ -94,3 +94,18 @@ def test_regex_rule_matches_python(spark, texts):
     got = {r.i: list(r.f) for r in df.select("i", regex_fields(F.col("raw")).alias("f")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == py_fields(t), repr(t)
+
+
+def test_bounded_client_concurrency_and_sql_views(spark, scratch_dir):
+    calls_dir = os.path.join(scratch_dir, "calls")
+    os.makedirs(calls_dir)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    # Made-up log lines.
+    lines = [f"[t] INFO (svc{i % 3}): event {i}" for i in range(40)]
+    ingest_records(wh, spark.createDataFrame(list(enumerate(lines)), "pos long, raw_text string"), ["pos"])
+    source = ClientReplies(lambda model: StubClient(calls_dir), model="stub", batch_size=8, partitions=2)
+    assert run_pipeline(wh, ModelParser(source)).count == 40
+    assert calls(calls_dir) == 40
+    wh.register_views(prefix="t_")
+    n = spark.sql("SELECT count(*) FROM t_structured_logs s JOIN t_raw_logs b USING (id) WHERE s.level = 'WARN'").first()[0]
+    assert n == 40
