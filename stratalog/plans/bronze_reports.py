@@ -110,10 +110,15 @@ def ingest_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INGEST_LAG_BY_SOURCE_SQL = f"""
-SELECT source, count(*) AS rows, median(lag) AS median_lag, max(lag) AS max_lag FROM (
-  SELECT source, date_diff('microsecond', event_time, ingested_at) / 1e6 AS lag
-  FROM {parsed_bronze_sql()} p WHERE event_time IS NOT NULL) l
-GROUP BY source
+WITH l AS (SELECT source, date_diff('microsecond', event_time, ingested_at) / 1e6 AS lag
+           FROM {parsed_bronze_sql()} p WHERE event_time IS NOT NULL),
+r AS (SELECT source, lag, row_number() OVER (PARTITION BY source ORDER BY lag) AS rk,
+             count(*) OVER (PARTITION BY source) AS n FROM l)
+SELECT source, max(n) AS rows,
+       (max(CASE WHEN rk = (n + 1) // 2 THEN lag END) + max(CASE WHEN rk = n // 2 + 1 THEN lag END)) / 2.0
+         AS median_lag,
+       max(lag) AS max_lag
+FROM r GROUP BY source
 """
 
 

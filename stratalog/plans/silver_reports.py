@@ -351,13 +351,23 @@ def error_spikes(silver: DataFrame, window_hours: int = 24, sigmas: float = 3.0)
         "errors", F.coalesce("errors", F.lit(0)).cast("bigint")
     )
     w = Window.partitionBy("service").orderBy("hour").rowsBetween(-window_hours, -1)
+    # Mean and population deviation from exact integer sums: no cancellation,
+    # and the same doubles in any engine.
+    k, s1, s2 = F.col("__k"), F.col("__s1"), F.col("__s2")
     scored = filled.select(
         "service",
         "hour",
         "errors",
-        F.avg("errors").over(w).alias("baseline_mean"),
-        F.stddev_pop("errors").over(w).alias("baseline_sd"),
         F.count(F.lit(1)).over(w).alias("__k"),
+        F.sum("errors").over(w).alias("__s1"),
+        F.sum(F.col("errors") * F.col("errors")).over(w).alias("__s2"),
+    ).select(
+        "service",
+        "hour",
+        "errors",
+        "__k",
+        (s1 / k).alias("baseline_mean"),
+        F.sqrt((k * s2 - s1 * s1).cast("double") / (k * k)).alias("baseline_sd"),
     )
     return scored.where(
         (F.col("__k") == window_hours)
@@ -379,10 +389,11 @@ sp AS (SELECT service, min(hour) AS lo, max(hour) AS hi FROM h GROUP BY service)
 g AS (SELECT service, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM sp),
 f AS (SELECT g.service, g.hour, coalesce(h.errors, 0) AS errors FROM g
       LEFT JOIN h ON g.service IS NOT DISTINCT FROM h.service AND g.hour = h.hour),
-sc AS (SELECT service, hour, errors,
-              avg(errors) OVER w AS baseline_mean, stddev_pop(errors) OVER w AS baseline_sd,
-              count(*) OVER w AS k
-       FROM f WINDOW w AS (PARTITION BY service ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+s AS (SELECT service, hour, errors, count(*) OVER w AS k, sum(errors) OVER w AS s1,
+             sum(errors * errors) OVER w AS s2
+      FROM f WINDOW w AS (PARTITION BY service ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)),
+sc AS (SELECT service, hour, errors, k, s1 / k AS baseline_mean,
+              sqrt(CAST(k * s2 - s1 * s1 AS DOUBLE) / (k * k)) AS baseline_sd FROM s)
 SELECT service, hour, errors, baseline_mean, baseline_sd FROM sc
 WHERE k = 24 AND errors > baseline_mean + 3 * baseline_sd
 """
