@@ -6,8 +6,10 @@ sketches differ in at most as many places as the sets do, and two sets that
 differ in d shingles leave all but d parts untouched. The number of parts of a
 size band exceeds the largest difference that the threshold allows there, so
 similar sets always share an untouched part, and an equality join on parts
-finds every similar pair. A short sketch prunes candidates by its Hamming
-distance, and the rest are verified on the full sets.
+finds every similar pair. As they share more parts than one, each set may leave
+out that many of its most frequent parts, which takes passages that many
+documents quote out of the join. A short sketch prunes candidates by its
+Hamming distance, and the rest are verified on the full sets.
 
 Equal sets are collapsed to one node before the join, and a part links its
 nodes to one leader first; only nodes that this leaves apart are compared with
@@ -65,24 +67,30 @@ def fingerprint(grams: np.ndarray) -> int:
     return int((mix(both) * np.array([1, 3], np.uint64)).sum(dtype=np.uint64).view(np.int64))
 
 
-def part_keys(grams: np.ndarray) -> np.ndarray:
+def part_keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the non-empty sketch parts of a set, for its own size band and,
-    if smaller partners can lie there, for the band below."""
-    band = len(grams).bit_length() - 1
-    out = []
+    if smaller partners can lie there, for the band below; and for each key
+    64 * spare + band, where spare is the number of parts that every similar
+    set shares beyond the first."""
+    n = len(grams)
+    band = n.bit_length() - 1
+    keys, roles = [], []
     for level in (band, band - 1):
-        if level < band and (level < 0 or 0.8 * len(grams) >= 1 << band):
+        if level < band and (level < 0 or 0.8 * n >= 1 << band):
             continue
         seed = np.uint64((level + 1) << 40)
         if level < SINGLE_BITS:
-            out.append(mix(grams ^ mix(np.array([seed]))))
-            continue
-        parts = np.uint64(int(PARTS_PER_SHINGLE * (1 << level)) + 1)
-        part = ((grams >> np.uint64(32)) * parts) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        flips = np.bitwise_xor.reduceat(mix(grams + seed), first)
-        out.append(mix(flips ^ mix(part[first] + seed)))
-    return np.concatenate(out)
+            keys.append(mix(grams ^ mix(np.array([seed]))))
+        else:
+            parts = np.uint64(int(PARTS_PER_SHINGLE * (1 << level)) + 1)
+            part = ((grams >> np.uint64(32)) * parts) >> np.uint64(32)
+            first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            flips = np.bitwise_xor.reduceat(mix(grams + seed), first)
+            keys.append(mix(flips ^ mix(part[first] + seed)))
+        # A similar set differs in at most a quarter of this one's shingles.
+        spare = max(len(keys[-1]) - n // 4 - 1, 0)
+        roles.append(np.full(len(keys[-1]), 64 * spare + level))
+    return np.concatenate(keys), np.concatenate(roles)
 
 
 def parity_sketch(grams: np.ndarray) -> np.ndarray:
@@ -105,18 +113,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
-        keys, nodes = [], []
+        keys, nodes, roles = [], [], []
         for _, grams in shingle_sets(batch.column(0)):
             # Copies within a task add nothing; sets too small to differ are
             # similar only if equal.
             if len(grams) < 4 or (node := fingerprint(grams)) in seen:
                 continue
             seen.add(node)
-            keys.append(part_keys(grams))
-            nodes.append(np.full(len(keys[-1]), node, np.int64))
+            key, role = part_keys(grams)
+            keys.append(key)
+            roles.append(role)
+            nodes.append(np.full(len(key), node, np.int64))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["part", "node"]
+                [pa.array(np.concatenate(x)) for x in ([k.view(np.int64) for k in keys], nodes, roles)], ["part", "node", "role"]
             )
 
 
@@ -158,12 +168,17 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signatures = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, text_hash long").checkpoint()
 
-    # Parts that at least two nodes share, with the least node as leader.
+    # Parts that at least two nodes share, without the most frequent ones that a
+    # node can spare, and with the least node of a part as its leader.
     by_part = "over (partition by part)"
     shared = (
-        docs.select("text").mapInArrow(_parts, "part long, node long")
+        docs.select("text").mapInArrow(_parts, "part long, node long, role long")
+        .selectExpr("*", f"count(*) {by_part} as rows", f"min(node) {by_part} as least", f"max(node) {by_part} as last")
+        .where("least <> last").groupBy("part", "node", "role").agg(F.max("rows").alias("rows"))
+        .selectExpr("*", "row_number() over (partition by node, role order by rows desc, part) as place")
+        .where("place > role div 64")
         .selectExpr("part", "node", f"min(node) {by_part} as leader", f"max(node) {by_part} as last")
-        .where("leader <> last").select("part", "node", "leader").distinct().checkpoint()
+        .where("leader <> last").select("part", "node", "leader").checkpoint()
     )
     # The full sets of the nodes that share parts, read again from one text each.
     wanted = signatures.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
