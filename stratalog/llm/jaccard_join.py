@@ -37,6 +37,7 @@ SINGLE_BITS = 7
 PARTS_PER_SHINGLE = 0.6
 MIN_PERCENT = 80
 SKETCH_WORDS = 8
+BITMAP_BITS = 25
 
 _COEFFS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64))
 
@@ -130,21 +131,43 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """A bit for each of 2**BITMAP_BITS residues of a column ``text_hash``.
+
+    Its size is fixed; the more hashes, the less it filters.
+    """
+    words = hashes.select(
+        F.expr(f"(text_hash >> 6) & {(1 << BITMAP_BITS - 6) - 1}").alias("word"), F.expr("shiftleft(1L, cast(text_hash & 63 as int))").alias("bit")
+    ).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _sets_of(wanted: np.ndarray):
+    """A reader of the full sets and sketches of texts whose hash may be wanted."""
     names = ["node", "grams", *(f"s{i}" for i in range(SKETCH_WORDS))]
-    for batch in batches:
-        for first in range(0, len(batch), 500):
-            found = [g for _, g in shingle_sets(batch.column(0).slice(first, 500)) if len(g)]
-            if not found:
-                continue
-            sketches = np.array([parity_sketch(g) for g in found])
-            grams = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum([len(g) for g in found]))), pa.int32()),
-                pa.array(np.concatenate(found).view(np.int64)),
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([fingerprint(g) for g in found]), grams, *(pa.array(sketches[:, i]) for i in range(SKETCH_WORDS))], names
-            )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            hashes = batch.column(1).to_numpy()
+            bits = wanted[(hashes >> 6) & (len(wanted) - 1)] >> (hashes & 63) & 1
+            rows = [i for i in np.flatnonzero(bits).tolist() if not (hashes[i] in seen or seen.add(hashes[i]))]
+            for first in range(0, len(rows), 500):
+                found = [g for _, g in shingle_sets(batch.column(0).take(pa.array(rows[first : first + 500]))) if len(g)]
+                if not found:
+                    continue
+                sketches = np.array([parity_sketch(g) for g in found])
+                grams = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate(([0], np.cumsum([len(g) for g in found]))), pa.int32()),
+                    pa.array(np.concatenate(found).view(np.int64)),
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([fingerprint(g) for g in found]), grams, *(pa.array(sketches[:, i]) for i in range(SKETCH_WORDS))], names
+                )
+
+    return read
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -181,11 +204,13 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         .where("leader <> last").select("part", "node", "leader").checkpoint()
     )
     # The full sets of the nodes that share parts, read again from one text each.
-    wanted = signatures.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    # A bitmap of their hashes keeps all other texts where they are.
+    nodes = shared.select("node").distinct()
+    wanted = signatures.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
     sets = (
-        docs.join(wanted.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"])
-        .select("text").mapInArrow(_sets, "node long, grams array<long>, " + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS)))
-        .checkpoint()
+        docs.select("text", "text_hash")
+        .mapInArrow(_sets_of(_bitmap(wanted)), "node long, grams array<long>, " + ", ".join(f"s{i} long" for i in range(SKETCH_WORDS)))
+        .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     )
 
     # First every node is compared with the leader it shares most parts with.
