@@ -11,9 +11,10 @@ out that many of its most frequent parts, which takes passages that many
 documents quote out of the join. A short sketch prunes candidates by its
 Hamming distance, and the rest are verified on the full sets.
 
-Equal sets are collapsed to one node before the join, and a part links its
-nodes to one leader first; only nodes that this leaves apart are compared with
-each other. Groups of copies thus cost a row per copy, not a row per pair.
+Equal sets are collapsed to one node before the join. Similar nodes are merged
+into groups through one leader per part, round by round; only nodes that this
+leaves apart are compared with each other. Groups of copies thus cost a row per
+copy, not a row per pair.
 """
 
 from __future__ import annotations
@@ -179,6 +180,23 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(100 * shared >= MIN_PERCENT * union).select("a", "b")
 
 
+# Whether sketches x and y allow a similarity of 0.8: the sets then differ in at
+# most a ninth of their summed sizes.
+CLOSE = "9 * (" + " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS)) + ") <= x.n + y.n"
+
+
+def _sketches(sets: DataFrame, name: str, key: str) -> DataFrame:
+    sketch = F.struct(F.size("grams").alias("n"), *(f"s{i}" for i in range(SKETCH_WORDS)))
+    return sets.select(F.col("node").alias(key), sketch.alias(name))
+
+
+def _placed(shared: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Parts and nodes with the root of each node's group so far."""
+    if roots is None:
+        return shared.select("part", "node", F.col("node").alias("root"))
+    return shared.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.8 or more.
 
@@ -192,7 +210,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     signatures = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, text_hash long").checkpoint()
 
     # Parts that at least two nodes share, without the most frequent ones that a
-    # node can spare, and with the least node of a part as its leader.
+    # node can spare.
     by_part = "over (partition by part)"
     shared = (
         docs.select("text").mapInArrow(_parts, "part long, node long, role long")
@@ -200,8 +218,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         .where("least <> last").groupBy("part", "node", "role").agg(F.max("rows").alias("rows"))
         .selectExpr("*", "row_number() over (partition by node, role order by rows desc, part) as place")
         .where("place > role div 64")
-        .selectExpr("part", "node", f"min(node) {by_part} as leader", f"max(node) {by_part} as last")
-        .where("leader <> last").select("part", "node", "leader").checkpoint()
+        .selectExpr("part", "node", f"min(node) {by_part} as least", f"max(node) {by_part} as last")
+        .where("least <> last").select("part", "node").checkpoint()
     )
     # The full sets of the nodes that share parts, read again from one text each.
     # A bitmap of their hashes keeps all other texts where they are.
@@ -213,31 +231,33 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     )
 
-    # First every node is compared with the leader it shares most parts with.
-    first = (
-        shared.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
-        .groupBy("node").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
-        .select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    )
-    near = _similar(first, sets).checkpoint()
-    roots = components(near).checkpoint()
-
-    # Then nodes that share a part but are still apart, if their sketches allow it.
-    sketch = [F.col(f"s{i}") for i in range(SKETCH_WORDS)]
+    # Each group takes the node it shares most parts with among the leaders of
+    # other groups, and joins that node's group if the two are similar. Rounds
+    # go on while groups merge, so a cluster costs links, not pairs.
+    links, roots = None, None
+    while True:
+        least = "min(struct(root, node)) over (partition by part)"
+        apart = _placed(shared, roots).selectExpr("*", f"{least} as leader").where("leader.root <> root")
+        offers = apart.groupBy("root", "node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+        offers = offers.join(_sketches(sets, "x", "node"), "node").join(_sketches(sets, "y", "leader"), "leader").where(CLOSE)
+        best = offers.groupBy("root").agg(F.max_by(F.struct("node", "leader"), F.struct("n", "node", "leader")).alias("pair"))
+        found = _similar(best.select(F.col("pair.node").alias("a"), F.col("pair.leader").alias("b")), sets).checkpoint()
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        roots = components(links).checkpoint()
+
+    # What still shares a part with another group is compared directly, as far
+    # as the sketches leave it open.
     apart = (
-        shared.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
-        .selectExpr("part", "node", "root", f"min(root) {by_part} as low", f"max(root) {by_part} as high")
+        _placed(shared, roots).selectExpr("*", f"min(root) {by_part} as low", f"max(root) {by_part} as high")
         .where("low <> high").select("part", "node", "root")
-        .join(sets.select("node", F.size("grams").alias("n"), *sketch), "node")
-    )
-    distance = " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS))
-    rest = (
-        apart.alias("x").join(apart.alias("y"), F.expr(f"x.part = y.part and x.root < y.root and 9 * ({distance}) <= x.n + y.n"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
-    more = _similar(rest, sets)
+    x = apart.join(_sketches(sets, "x", "node"), "node").select("part", F.col("node").alias("a"), F.col("root").alias("root_a"), "x")
+    y = apart.join(_sketches(sets, "y", "node"), "node").select("part", F.col("node").alias("b"), F.col("root").alias("root_b"), "y")
+    rest = _similar(x.join(y, "part").where(f"root_a < root_b and {CLOSE}").select("a", "b").distinct(), sets)
 
-    groups = components(near.union(more))
+    groups = components(rest if links is None else links.union(rest))
     labels = (
         signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
         .join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
