@@ -50,7 +50,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 5:
         splits = range(1, 1 << max(languages - 1, 0))
-        return np.array([[1 if i == languages - 1 or not s >> i & 1 else -1 for s in splits] for i in range(languages)], np.float32).reshape(languages, -1)
+        return np.array([[1 if i == languages - 1 or not s >> i & 1 else -1 for s in splits] for i in range(languages)], np.float32).reshape(languages, len(splits))
     rng = np.random.default_rng(5)
     bits = int(np.ceil(10 * np.log2(languages)))
     best, widest = None, -1

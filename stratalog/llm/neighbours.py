@@ -121,8 +121,7 @@ def nearest_neighbours(embeddings: DataFrame, query_step: int = QUERY_STEP, k: i
     cuts = placed.select(*(F.percentile_approx(f"c{c}", [i / blocks for i in range(1, blocks)], 10 * blocks) for c in range(CURVES))).first()
 
     def block(c: int):
-        row = F.lit(0)
-        return F.size(F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: F.col(f"c{c}") > cut)) + row
+        return F.size(F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: F.col(f"c{c}") > cut))
 
     orders = placed.select("vec_id", "embedding", F.explode(F.array(*(F.struct(F.lit(c).alias("curve"), block(c).alias("block")) for c in range(CURVES)))).alias("o"))
     orders = orders.select("o.curve", "o.block", "vec_id", "embedding")

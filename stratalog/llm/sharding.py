@@ -58,7 +58,8 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
         ahead = large[bisect_left(large, at):]
         aim = (ends[-1] - ends[at] - sum(sizes[i] for i in ahead)) / max(left - len(ahead), 1)
         stop = bisect_left(ends, ends[at] + aim, at)
-        if stop > at + 1 and ends[stop] - ends[at] - aim > aim - (ends[stop - 1] - ends[at]) if stop < len(ends) else False:
+        stop = min(stop, len(sizes))
+        if stop > at + 1 and ends[stop] + ends[stop - 1] > 2 * (ends[at] + aim):
             stop -= 1
         if ahead and ahead[0] < stop:
             stop = ahead[0] if ends[ahead[0]] - ends[at] > aim / 2 else ahead[0] + 1
