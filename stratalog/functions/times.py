@@ -27,3 +27,10 @@ def event_time(ts: Column | str) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in microseconds for two zone-less timestamps."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def hour_of(col: str):
+    """A zone-less time cut to its hour (``date_trunc`` would pass through the
+    session's time zone, where some hours are missing)."""
+    second = F.expr(f"extract(SECOND FROM {col})")
+    return F.col(col) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), second)

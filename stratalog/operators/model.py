@@ -102,6 +102,21 @@ class RecordedReplies:
         )
 
 
+class RepliesByText:
+    """Replies recorded by the text they answer (``raw_text``, ``reply``)."""
+
+    def __init__(self, recorded: DataFrame, model: str = "recorded") -> None:
+        self.recorded = recorded
+        self.model = model
+
+    def replies(self, rows: DataFrame) -> DataFrame:
+        # Copies of a text have the same reply.
+        known = self.recorded.groupBy("raw_text").agg(F.max("reply").alias("reply"))
+        return rows.select("id", "raw_text").join(known, "raw_text", "left").select(
+            "id", "raw_text", F.lit(self.model).alias("model"), "reply"
+        )
+
+
 def latest_reply_per_id(replies: DataFrame) -> DataFrame:
     """Per id, the successful reply with the latest ``replied_at`` (ties: the
     greatest ``request_id``). A max over a struct aggregates map-side, so a

@@ -47,14 +47,17 @@ class RegexParser(Parser):
 
 
 class ModelParser(Parser):
-    """Fields from a language model's replies (see ``operators.model``)."""
+    """Fields from a language model's replies (see ``operators.model``).
+
+    Rows without a reply are left out, so that they stay pending.
+    """
 
     def __init__(self, source: ReplySource, name: str | None = None) -> None:
         self.source = source
         self.name = name or f"llm-{source.model}"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return model_fields(self.source.replies(rows)).select(
+        return model_fields(self.source.replies(rows).where(F.col("reply").isNotNull())).select(
             "id", *[F.col(f"fields.{c}").alias(c) for c in FIELD_COLUMNS]
         )
 

@@ -88,9 +88,10 @@ def heavy_hitter_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_sample(bronze: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli
-    sampling per partition; the same seed over the same input gives the same rows)."""
-    return bronze.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept with probability ``fraction``, decided by a seeded hash of
+    the row: the same seed gives the same rows however the table is split."""
+    place = F.pmod(F.xxhash64(F.lit(seed), *bronze.columns), F.lit(1 << 40))
+    return bronze.where(place < F.lit(int(fraction * (1 << 40))))
 
 
 def sample_bronze_for_review(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

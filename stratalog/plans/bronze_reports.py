@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.functions.times import event_time, micros_between
+from stratalog.functions.times import event_time, micros_between, hour_of
 from stratalog.operators.numbering import dense_number
 from stratalog.operators.parsing import parse_regex
 from stratalog.operators.ranking import median_ranks, values_at_ranks
@@ -127,7 +127,7 @@ FROM r GROUP BY source
 def hourly_volume(bronze: DataFrame) -> DataFrame:
     """Raw rows per source and ingest hour."""
     return bronze.groupBy(
-        "source", F.date_trunc("hour", "ingested_at").cast("timestamp_ntz").alias("hour")
+        "source", hour_of("ingested_at").alias("hour")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.operators.model import (
-    RecordedReplies,
+    RepliesByText,
     decode_replies,
     latest_reply_per_id as latest_replies,
     model_fields,
@@ -92,10 +92,10 @@ def parser_agreement_by_field(spark: SparkSession, folder: str) -> DataFrame:
 def call_log_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each pending raw line with the model's raw reply.
 
-    The model here is the replay of captured replies (latest success per id);
-    a live client plugs in through ``operators.model.ClientReplies``.
+    The model here is the replay of recorded replies; a live client plugs in
+    through ``operators.model.ClientReplies``. A failed call has a null reply.
     """
     bronze = read_table(spark, folder, BRONZE_TABLE)
     silver = read_table(spark, folder, SILVER_TABLE)
-    source = RecordedReplies(_replies(spark, folder))
+    source = RepliesByText(read_table(spark, folder, "recorded_replies"))
     return source.replies(pending_rows(bronze, silver))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratalog.functions.times import event_time
+from stratalog.functions.times import event_time, hour_of
 from stratalog.operators.ranking import nearest_rank, values_at_ranks
 from stratalog.plans.sqltext import silver_with_time_sql
 from stratalog.sources.tables import SILVER_TABLE, first_rows, read_table
@@ -93,7 +93,7 @@ def hourly_errors(silver: DataFrame) -> DataFrame:
     return (
         with_event_time(silver)
         .where(F.col("level").isin(*ERROR_LEVELS) & F.col("event_time").isNotNull())
-        .groupBy("service", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"))
+        .groupBy("service", hour_of("event_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("errors"))
     )
 
@@ -339,40 +339,34 @@ def error_spikes(silver: DataFrame, window_hours: int = 24, sigmas: float = 3.0)
     deviations of the service's ``window_hours`` preceding hours.
 
     Hours without errors count as 0 between a service's first and last error
-    hour; an hour is judged only when all preceding hours lie in that span.
-    The dense hour grid grows with the time span, not with the row count.
+    hour; an hour is judged only when all preceding hours lie in that span. Only
+    hours with errors can be flagged, so only they are looked at.
     """
-    hourly = hourly_errors(silver)
-    span = hourly.groupBy("service").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = span.select(
-        "service", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    filled = grid.join(hourly, ["service", "hour"], "left").withColumn(
-        "errors", F.coalesce("errors", F.lit(0)).cast("bigint")
-    )
-    w = Window.partitionBy("service").orderBy("hour").rowsBetween(-window_hours, -1)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    hourly = hourly_errors(silver).withColumn("__h", F.timestamp_diff("HOUR", epoch, F.col("hour")))
+    w = Window.partitionBy("service").orderBy("__h").rangeBetween(-window_hours, -1)
+    so_far = Window.partitionBy("service").orderBy("__h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Mean and population deviation from exact integer sums: no cancellation,
     # and the same doubles in any engine.
-    k, s1, s2 = F.col("__k"), F.col("__s1"), F.col("__s2")
-    scored = filled.select(
+    k, s1, s2 = F.lit(window_hours), F.col("__s1"), F.col("__s2")
+    scored = hourly.select(
         "service",
         "hour",
         "errors",
-        F.count(F.lit(1)).over(w).alias("__k"),
-        F.sum("errors").over(w).alias("__s1"),
-        F.sum(F.col("errors") * F.col("errors")).over(w).alias("__s2"),
+        (F.col("__h") - F.min("__h").over(so_far) >= window_hours).alias("__full"),
+        F.coalesce(F.sum("errors").over(w), F.lit(0)).alias("__s1"),
+        F.coalesce(F.sum(F.col("errors") * F.col("errors")).over(w), F.lit(0)).alias("__s2"),
     ).select(
         "service",
         "hour",
         "errors",
-        "__k",
+        "__full",
         (s1 / k).alias("baseline_mean"),
         F.sqrt((k * s2 - s1 * s1).cast("double") / (k * k)).alias("baseline_sd"),
     )
     return scored.where(
-        (F.col("__k") == window_hours)
-        & (F.col("errors") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_sd"))
-    ).drop("__k")
+        F.col("__full") & (F.col("errors") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_sd"))
+    ).drop("__full")
 
 
 def error_spike_hours(spark: SparkSession, folder: str) -> DataFrame:

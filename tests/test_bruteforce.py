@@ -158,6 +158,7 @@ def test_trace_components(spark):
 
     by_trace = defaultdict(set)
     for r in p:
+        parent.setdefault(r.service, r.service)
         m = re.search(r"trace=([0-9a-f]{16})", r.message or "")
         if m:
             by_trace[m.group(1)].add(r.service)

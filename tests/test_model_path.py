@@ -44,14 +44,15 @@ def test_client_parser_runs_once_per_pending_row(spark, scratch_dir):
     lines = ["[t] INFO (a): one", "please fail here", "three"]
     ingest_records(wh, spark.createDataFrame(list(enumerate(lines)), "pos long, raw_text string"), ["pos"])
     parser = ModelParser(ClientReplies(lambda model: StubClient(calls_dir), model="stub-model", batch_size=2))
-    assert run_pipeline(wh, parser).count == 3
+    assert run_pipeline(wh, parser).count == 2
     assert calls(calls_dir) == 3
     rows = {r.id: r for r in wh.silver().collect()}
     assert (rows[1].level, rows[1].service, rows[1].message) == ("WARN", "stub", "[T] INFO (A): ONE")
-    assert (rows[2].timestamp, rows[2].level, rows[2].message) == (None, "UNKNOWN", "please fail here")
+    assert sorted(rows) == [1, 3]
     assert {r.parsed_by for r in rows.values()} == {"llm-stub-model"}
+    # The failed row is still pending: the next run asks for it alone.
     assert run_pipeline(wh, parser).count == 0
-    assert calls(calls_dir) == 3
+    assert calls(calls_dir) == 4
 
 
 def test_recorded_replies_use_latest_success(spark):
@@ -69,7 +70,7 @@ def test_recorded_replies_use_latest_success(spark):
     rows = spark.createDataFrame([(10, "x"), (11, "y"), (12, " z ")], "id long, raw_text string")
     out = {r.id: r for r in ModelParser(RecordedReplies(captured)).transform(rows).collect()}
     assert out[10].level == "ERROR" and out[11].level == "WARN"
-    assert (out[12].level, out[12].message) == ("UNKNOWN", "z")
+    assert 12 not in out
 
 
 WS = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())

@@ -46,3 +46,39 @@ def test_native_reports_have_no_python(spark, mod, name):
     df = getattr(mod, name)(spark, data_dir("sf0.01"))
     text = plan_text(df)
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_error_spikes_survive_absurd_times(spark):
+    from stratalog.plans.silver_reports import error_spikes
+
+    # Event times are text that nobody validated.
+    rows = [(1, "0001-01-01 00:00:00", "ERROR"), (2, "9999-12-31 23:00:00", "ERROR"), (3, "9999-12-31 23:10:00", "ERROR")]
+    silver = spark.createDataFrame(rows, "id long, timestamp string, level string").selectExpr(
+        "*", "'s' as service", "'m' as message", "'regex' as parsed_by", "timestamp_ntz'2026-11-01 00:00:00' as parsed_at"
+    )
+    got = error_spikes(silver).collect()
+    assert [(r.errors, r.baseline_mean) for r in got] == [(2, 0.0)]
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from datetime import datetime
+
+    from stratalog.functions.times import hour_of
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This hour is skipped there on that day.
+        row = spark.sql("select timestamp_ntz'2026-03-08 02:15:30.25' as t").select(hour_of("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == datetime(2026, 3, 8, 2)
+
+
+def test_review_sample_ignores_file_splits(spark):
+    from stratalog.plans.approx import review_sample
+
+    rows = spark.range(20_000).selectExpr("id", "cast(id as string) as raw_text")
+    one = {r.id for r in review_sample(rows.repartition(3), 0.01).collect()}
+    two = {r.id for r in review_sample(rows.repartition(11), 0.01).collect()}
+    assert one == two and 100 < len(one) < 320
