@@ -37,7 +37,7 @@ SINGLE_BITS = 7
 # two; at a similarity of 0.8 its sets differ in at most half its smallest size.
 PARTS_PER_SHINGLE = 0.6
 MIN_PERCENT = 80
-SKETCH_WORDS = 8
+SKETCH_WORDS = 32
 BITMAP_BITS = 25
 
 _COEFFS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64))
@@ -181,8 +181,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 # Whether sketches x and y allow a similarity of 0.8: the sets then differ in at
-# most a ninth of their summed sizes.
-CLOSE = "9 * (" + " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS)) + ") <= x.n + y.n"
+# most a ninth of their summed sizes, and neither is over 5/4 of the other.
+CLOSE = "9 * (" + " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS)) + ") <= x.n + y.n and 5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n"
 
 
 def _sketches(sets: DataFrame, name: str, key: str) -> DataFrame:
