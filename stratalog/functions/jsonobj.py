@@ -2,12 +2,11 @@
 
 Python's ``json.loads`` is the behaviour the pipeline promises: the whole text
 must be exactly one JSON value (no trailing text), strings use double quotes,
-``NaN`` is accepted and the last duplicate key wins. Spark's
-``get_json_object`` and ``from_json`` both ignore trailing text, so the text is
-wrapped as ``[text,{}]`` and parsed as an array: trailing text then breaks the
-array, and a well-formed object yields exactly two elements. Values are read
-as ``VARIANT`` so that strings, numbers, booleans, arrays and objects can be
-told apart.
+``NaN`` is accepted and the last duplicate key wins. Spark's JSON functions
+ignore trailing text, so the text is parsed as the first element of an array
+whose second element carries a hash of the text: the hash only shows up where
+it belongs if the text was one whole value. Values that are not JSON strings
+are given as they are written; Spark's rendering of them serves to find them.
 """
 
 from __future__ import annotations
@@ -17,54 +16,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _schema(keys: Sequence[str]) -> str:
-    fields = ",".join(f"`{k}`:variant" for k in keys)
-    return f"array<struct<{fields}>>"
+_OPTIONS = {"allowSingleQuotes": "false"}
+_END = "\x01end"
+# Texts of the values that Python takes for false, apart from the empty string.
+_FALSY = r"^(-?0(\.0*)?([eE][+-]?[0-9]+)?|false|\[\s*\]|\{\s*\})$"
 
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
-    """Struct of the named keys (as VARIANT) when ``text`` is exactly one JSON
-    object, else null. Keys are case-sensitive; other keys are ignored."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
-    parsed = F.from_json(wrapped, _schema(keys), {"allowSingleQuotes": "false"})
-    return F.when(
-        text.startswith("{") & (F.size(parsed) == F.lit(2)), parsed.getItem(0)
-    )
-
-
-def variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    """Struct of the named keys' values when ``text`` is exactly one JSON
+    object, else null. Keys are case-sensitive; other keys are ignored.
 
+    A JSON string is given decoded, null and absent keys as null, and any other
+    value as compact JSON (see :func:`as_written`).
+    """
+    end = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"\\u0001end":'), end.cast("string"), F.lit("}]"))
+    fields = ",".join(f"`{k}`:string" for k in [*keys, _END])
+    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _OPTIONS)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == end.cast("string"))
+    return F.when(text.startswith("{") & whole, F.get(parsed, F.lit(0)))
 
-def variant_is_null(v: Column) -> Column:
-    """True for an absent key or a JSON null."""
-    return v.isNull() | F.is_variant_null(v)
 
+def as_written(text: Column, key: str, value: Column) -> Column:
+    """The ``value`` that :func:`json_object` read for ``key``, as it stands in
+    ``text`` if it is not a JSON string: same numbers, white space and ``NaN``.
 
-def variant_text(v: Column) -> Column:
-    """A JSON string as its value; any other non-null JSON value as JSON text."""
-    return F.when(variant_is_null(v), F.lit(None).cast("string")).when(
-        variant_type(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string")
-    ).otherwise(F.to_json(v))
+    The compact JSON is turned into a pattern that allows white space between
+    its tokens and any spelling of its numbers. Values with strings that escape
+    characters needlessly are not found so, and stay compact.
+    """
+    tokens = F.regexp_extract_all(value, F.lit(r'"(?:[^"\\]|\\.)*"|[\[\]{}:,]|[^\[\]{}:,"]+'), F.lit(0))
+    patterns = F.transform(
+        tokens,
+        lambda t: F.when(t.rlike("^-?[0-9]"), F.lit("-?[0-9][0-9.eE+-]*"))
+        .when(t.rlike('^"(NaN|-?Infinity)"$'), F.regexp_replace(t, '"', '"?'))
+        .otherwise(F.regexp_replace(t, r"([\\\[\]{}()*+?.^$|])", r"\\$1")),
+    )
+    pattern = F.concat(F.lit(rf'(?s).*"{key}"\s*:\s*('), F.concat_ws(r"\s*", patterns), F.lit(")"))
+    found = F.call_function("regexp_extract", text, pattern, F.lit(1))
+    return F.when(text.rlike(rf'"{key}"\s*:\s*[^"\s]') & (found != ""), found).otherwise(value)
 
 
-def variant_truthy(v: Column) -> Column:
-    """Python truthiness of a decoded JSON value.
+def truthy(text: Column, key: str, value: Column) -> Column:
+    """Python truthiness of the ``value`` that :func:`json_object` read for ``key``.
 
-    Falsy: absent, null, ``""``, numeric zero, ``false``, ``[]`` and ``{}``.
+    Falsy: absent, null, ``""``, numeric zero, ``false``, ``[]`` and ``{}``. Only
+    where a value reads like one of these is the text parsed again, to tell the
+    string ``"0"`` from the number.
     """
-    t = variant_type(v)
-    falsy = (
-        variant_is_null(v)
-        | ((t == F.lit("STRING")) & (F.try_variant_get(v, "$", "string") == F.lit("")))
-        | ((t == F.lit("BOOLEAN")) & ~F.try_variant_get(v, "$", "boolean"))
-        | (
-            ~t.isin("STRING", "BOOLEAN")
-            & ~t.startswith("ARRAY")
-            & ~t.startswith("OBJECT")
-            & (F.try_variant_get(v, "$", "double") == F.lit(0.0))
-        )
-        | F.to_json(v).isin("[]", "{}")
-    )
-    return ~F.coalesce(falsy, F.lit(False))
+    is_string = F.schema_of_variant(F.from_json(text, f"`{key}` variant", _OPTIONS)[key]) == "STRING"
+    return F.coalesce(F.when(value.rlike(_FALSY), is_string).otherwise(value != ""), F.lit(False))

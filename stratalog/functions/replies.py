@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratalog.functions.fields import DEFAULT_LEVEL, DEFAULT_SERVICE
-from stratalog.functions.jsonobj import json_object, variant_text
+from stratalog.functions.jsonobj import as_written, json_object
 from stratalog.functions.text import strip_ws
 
 # (?i) any case, (?m) per line, (?d) LF is the only line terminator,
@@ -29,7 +29,7 @@ def strip_fences(reply: Column) -> Column:
 
 
 def reply_object(reply: Column) -> Column:
-    """The reply's JSON object (keys as VARIANT), or null when it is not one."""
+    """The reply's JSON object (values as text), or null when it is not one."""
     return json_object(strip_fences(reply), REPLY_KEYS)
 
 
@@ -45,7 +45,7 @@ def decode_reply(reply: Column, obj: Column | None = None) -> Column:
     ok = F.coalesce(obj.isNotNull(), F.lit(False))
     return F.struct(
         ok.alias("ok"),
-        *[F.when(ok, variant_text(obj.getField(k))).alias(k) for k in REPLY_KEYS],
+        *[F.when(ok, as_written(reply, k, obj.getField(k))).alias(k) for k in REPLY_KEYS],
     )
 
 

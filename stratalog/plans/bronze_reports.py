@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratalog.functions.text import WHITESPACE
 from stratalog.functions.times import event_time, micros_between, hour_of
 from stratalog.operators.numbering import dense_number
 from stratalog.operators.parsing import parse_regex
@@ -362,3 +363,34 @@ SELECT coalesce(max(id), 0) AS max_id FROM raw_logs
 def show_bronze(spark: SparkSession, folder: str, n: int | None = 20) -> DataFrame:
     """Up to ``n`` raw rows with the lowest ids (all when ``n`` is None)."""
     return first_rows(_bronze(spark, folder), n)
+
+
+# --- new kinds of errors ----------------------------------------------------------
+
+_NUMBERED_WORD = f"[^{WHITESPACE}]*[0-9][^{WHITESPACE}]*"
+
+
+def new_patterns(bronze: DataFrame, days: int = 7) -> DataFrame:
+    """Kinds of error message, with words that hold digits masked, that a service
+    first logged within the last ``days`` days of ingest."""
+    latest = bronze.agg(F.max("ingested_at").alias("latest"))
+    errors = parse_regex(bronze).where(F.col("level").isin("ERROR", "FATAL", "CRITICAL"))
+    kinds = errors.groupBy("service", F.regexp_replace("message", _NUMBERED_WORD, "#").alias("pattern")).agg(
+        F.min("ingested_at").alias("first_seen"), F.count("*").alias("n")
+    )
+    # The single row of ``latest`` is the bound that all kinds are held against.
+    recent = F.col("first_seen") > F.col("latest") - F.expr(f"interval {24 * days} hours")
+    return kinds.join(F.broadcast(latest), recent).drop("latest")
+
+
+def new_error_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of error message that a service logged for the first time in the last week."""
+    return new_patterns(_bronze(spark, folder))
+
+
+NEW_ERROR_PATTERNS_SQL = f"""
+WITH e AS (SELECT ingested_at, {regex_fields_sql('raw_text')} FROM raw_logs)
+SELECT service, regexp_replace(message, '{_NUMBERED_WORD}', '#', 'g') AS pattern, min(ingested_at) AS first_seen, count(*) AS n
+FROM e WHERE level IN ('ERROR', 'FATAL', 'CRITICAL') GROUP BY 1, 2
+HAVING min(ingested_at) > (SELECT max(ingested_at) FROM raw_logs) - INTERVAL 168 HOUR
+"""

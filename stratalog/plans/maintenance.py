@@ -1,55 +1,25 @@
-"""Table maintenance: repair duplicates, compact files, export by day, quarantine.
+"""Table maintenance: repair ids and duplicates, upgrade unread rows, compact files, export by day, quarantine.
 
-Rewrites go to a new folder next to the table, which then takes the table's
-place by rename; the previous folder is kept beside it as ``<table>.__prev-*``
-so nothing is lost if a rename fails half way. On HDFS a folder rename is
-atomic; on object stores it is not, and a transactional table format should
-be used there instead.
+Jobs that rewrite a table publish the new rows in one step (``Warehouse.replace``),
+so a stop at any point leaves the old or the new table.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from stratalog.functions.replies import decode_reply, normalize_reply
+from stratalog.functions.text import strip_ws
 from stratalog.functions.times import event_time
+from stratalog.operators.numbering import dense_number
+from stratalog.plans.jobs import ntz_literal
 from stratalog.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from stratalog.sources import files
-from stratalog.sources.tables import Warehouse, guard_required
-
-
-@dataclass(frozen=True)
-class Replaced:
-    path: str
-    previous: str
-    rows: int
-
-
-def replace_table(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, files_out: int | None = None) -> Replaced:
-    """Write ``rows`` as the new content of the table at ``path``.
-
-    The new folder is written completely (and its row count taken from the
-    write) before the old one is moved aside, so readers never see a partial
-    table.
-    """
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path}.__next-{tag}"
-    previous = f"{path}.__prev-{tag}"
-    out = guard_required(rows, schema)
-    if files_out:
-        out = out.coalesce(files_out)
-    from pyspark.sql import Observation
-
-    obs = Observation(f"replace-{tag}")
-    out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(staging)
-    n = int(obs.get["n"])
-    files.rename(spark, path, previous)
-    files.rename(spark, staging, path)
-    return Replaced(path, previous, n)
+from stratalog.sources.tables import BRONZE_TABLE, SILVER_TABLE, Replaced, Warehouse
 
 
 def one_row_per_id(silver: DataFrame) -> DataFrame:
@@ -64,7 +34,7 @@ def one_row_per_id(silver: DataFrame) -> DataFrame:
 
 def repair_silver(wh: Warehouse) -> Replaced:
     """Rewrite silver keeping one row per id."""
-    return replace_table(wh.spark, wh.silver_path, one_row_per_id(wh.silver()), SILVER_SCHEMA)
+    return wh.replace(SILVER_TABLE, one_row_per_id(wh.silver()), SILVER_SCHEMA)
 
 
 def compact_bronze(wh: Warehouse, target_file_bytes: int = 128 * 1024 * 1024) -> Replaced:
@@ -74,20 +44,66 @@ def compact_bronze(wh: Warehouse, target_file_bytes: int = 128 * 1024 * 1024) ->
     once and the row multiset cannot change; the row count is checked before
     the new folder takes the table's place.
     """
-    spark = wh.spark
-    size = files.total_bytes(spark, wh.bronze_path)
+    size = files.total_bytes(wh.spark, wh.bronze_path)
     n_files = max(1, -(-size // target_file_bytes))
-    before = wh.bronze().count()
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{wh.bronze_path}.__next-{tag}"
-    previous = f"{wh.bronze_path}.__prev-{tag}"
-    wh.bronze().coalesce(n_files).write.mode("errorifexists").parquet(staging)
-    after = spark.read.schema(BRONZE_SCHEMA).parquet(staging).count()
-    if after != before:
-        raise RuntimeError(f"compaction changed the row count ({before} -> {after}); table left as it was")
-    files.rename(spark, wh.bronze_path, previous)
-    files.rename(spark, staging, wh.bronze_path)
-    return Replaced(wh.bronze_path, previous, after)
+    bronze = wh.bronze()
+    return wh.replace(BRONZE_TABLE, bronze.coalesce(n_files), BRONZE_SCHEMA, expected=bronze.count())
+
+
+def repair_bronze_ids(wh: Warehouse) -> DataFrame:
+    """Give raw rows that share an id with another row an id of their own.
+
+    Concurrent ingests can hand out an id twice, and parse runs then skip one of
+    its rows. The first row by ingest time, source and text keeps the id; the
+    others are numbered from above the largest id of either table, in order of
+    ingest time, old id, source and text. Returns the table's new rows with
+    ``old_id``. Without repeated ids nothing is written.
+    """
+    bronze = wh.bronze()
+    repeated = bronze.groupBy("id").count().where("count > 1").select("id")
+    sharing = dense_number(
+        bronze.join(repeated, "id", "left_semi").withColumnRenamed("id", "old_id"),
+        ["old_id", "ingested_at", "source", "raw_text"], id_col="place",
+    )
+    if sharing.isEmpty():
+        return bronze.select("id", F.col("id").alias("old_id"), "raw_text", "source", "ingested_at")
+    first = sharing.groupBy("old_id").agg(F.min("place").alias("place")).withColumn("keeps", F.lit(True))
+    marked = sharing.join(first, ["old_id", "place"], "left").drop("place")
+    largest = bronze.select("id").unionByName(wh.silver().select("id")).agg(F.max("id")).first()[0]
+    moved = dense_number(marked.where("keeps is null"), ["ingested_at", "old_id", "source", "raw_text"], start=largest)
+    kept = bronze.join(repeated, "id", "left_anti").withColumn("old_id", F.col("id")).unionByName(
+        marked.where("keeps").drop("keeps").withColumn("id", F.col("old_id"))
+    )
+    columns = ["id", "old_id", "raw_text", "source", "ingested_at"]
+    repaired = kept.select(columns).unionByName(moved.select(columns))
+    wh.replace(BRONZE_TABLE, repaired, BRONZE_SCHEMA, expected=bronze.count())
+    return repaired
+
+
+def upgrade_unmatched(wh: Warehouse, replies: DataFrame, parsed_by: str, stamp: datetime) -> Replaced | None:
+    """Fill silver rows that the regex parser could not read from model replies.
+
+    ``replies`` holds ``request_id, id, raw_text, reply, replied_at``. A reply
+    counts if it decodes and was given for the row's id and text; the latest one
+    wins. All other rows stay as they are. Without such a reply nothing is written.
+    """
+    silver = wh.silver()
+    unmatched = F.coalesce((F.col("parsed_by") == "regex") & F.col("timestamp").isNull(), F.lit(False))
+    answers = (
+        replies.select("id", strip_ws(F.col("raw_text")).alias("message"), "replied_at", "request_id", "raw_text", decode_reply(F.col("reply")).alias("d"))
+        .where("d.ok")
+        .groupBy("id", "message")
+        .agg(F.max_by(normalize_reply(F.col("d"), F.col("raw_text")), F.struct("replied_at", "request_id")).alias("new"))
+    )
+    upgraded = silver.where(unmatched).join(answers, ["id", "message"]).select(
+        "id", F.col("message").alias("old_message"), "new.timestamp", "new.level", "new.service", "new.message",
+        F.lit(parsed_by).alias("parsed_by"), ntz_literal(stamp).alias("parsed_at"),
+    ).checkpoint()
+    if upgraded.isEmpty():
+        return None
+    done = upgraded.select("id", F.col("old_message").alias("message")).distinct()
+    rest = silver.where(~unmatched).unionByName(silver.where(unmatched).join(done, ["id", "message"], "left_anti"))
+    return wh.replace(SILVER_TABLE, rest.unionByName(upgraded.drop("old_message")), SILVER_SCHEMA, expected=silver.count())
 
 
 EXPORT_SCHEMA = StructType(

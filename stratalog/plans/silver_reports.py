@@ -446,3 +446,121 @@ FROM structured_logs GROUP BY parsed_by, parsed_at
 def show_silver(spark: SparkSession, folder: str, n: int | None = 20) -> DataFrame:
     """Up to ``n`` silver rows with the lowest ids (all when ``n`` is None)."""
     return first_rows(_silver(spark, folder), n)
+
+
+# --- share of slow requests -----------------------------------------------------
+
+def slow_shares(silver: DataFrame, threshold_ms: int = 1000) -> DataFrame:
+    """Per service and event day, how many latency samples exceed ``threshold_ms``.
+
+    A message's first run of digits before ``ms`` is its sample. Runs are
+    compared as numbers of any length: by length without leading zeros, then as text.
+    """
+    digits = F.regexp_extract("message", LATENCY_PATTERN, 1)
+    number, limit = F.ltrim(digits, F.lit("0")), str(threshold_ms)
+    slow = (F.length(number) > len(limit)) | ((F.length(number) == len(limit)) & (number > limit))
+    samples = with_event_time(silver).where((digits != "") & F.col("event_time").isNotNull())
+    return samples.groupBy("service", F.to_date("event_time").alias("day")).agg(
+        F.count("*").alias("samples"), F.count_if(slow).alias("slow")
+    ).withColumn("slow_share", F.col("slow") / F.col("samples"))
+
+
+def service_level_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of latency samples over one second, per service and day."""
+    return slow_shares(_silver(spark, folder))
+
+
+SERVICE_LEVEL_SLA_SQL = f"""
+SELECT service, CAST(event_time AS DATE) AS day, count(*) AS samples, count(*) FILTER (ms > 1000) AS slow,
+       count(*) FILTER (ms > 1000) / count(*) AS slow_share
+FROM (SELECT service, event_time, CAST(nullif(regexp_extract(message, '([0-9]+)ms', 1), '') AS DOUBLE) AS ms
+      FROM {silver_with_time_sql()} s) t
+WHERE ms IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+# --- incidents ------------------------------------------------------------------
+
+def incidents(silver: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """Each service's errors joined into incidents, which end when no error
+    follows within ``gap_minutes``.
+
+    Errors are joined within each day first, which leaves few pieces per day,
+    and the pieces are joined across days; no task sorts a service's whole history.
+    """
+    errors = with_event_time(silver).where(F.col("level").isin(*ERROR_LEVELS) & F.col("event_time").isNotNull())
+    counts = errors.groupBy("service", "event_time", "message").agg(F.count("*").alias("n")).withColumn("day", F.to_date("event_time"))
+    after_gap = lambda time, before: F.coalesce(time > before + F.expr(f"interval {gap_minutes} minutes"), F.lit(True)).cast("int")
+
+    in_day = Window.partitionBy("service", "day").orderBy("event_time")
+    marked = counts.withColumn("starts", after_gap(F.col("event_time"), F.lag("event_time").over(in_day)))
+    pieces = marked.withColumn("piece", F.sum("starts").over(in_day))
+    spans = pieces.groupBy("service", "day", "piece").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+
+    in_order = Window.partitionBy("service").orderBy("first")
+    joined = spans.withColumn("starts", after_gap(F.col("first"), F.lag("last").over(in_order))).withColumn("incident", F.sum("starts").over(in_order))
+    keys = joined.select(F.col("service").alias("s"), F.col("day").alias("d"), F.col("piece").alias("p"), "incident")
+    same = F.col("service").eqNullSafe(F.col("s")) & (F.col("day") == F.col("d")) & (F.col("piece") == F.col("p"))
+    per_message = pieces.join(keys, same).groupBy("service", "incident", "message").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.sum("n").alias("n")
+    )
+    return per_message.groupBy("service", "incident").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("errors"), F.count("message").alias("messages")
+    ).drop("incident")
+
+
+def error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of every service, from its first error to the last before a quiet quarter of an hour."""
+    return incidents(_silver(spark, folder))
+
+
+ERROR_INCIDENTS_SQL = f"""
+WITH e AS (SELECT service, message, event_time FROM {silver_with_time_sql()} s
+           WHERE level IN ('ERROR', 'FATAL', 'CRITICAL') AND event_time IS NOT NULL),
+m AS (SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY service ORDER BY event_time)
+                         + INTERVAL 15 MINUTE, true) AS starts FROM e),
+g AS (SELECT *, sum(starts::INT) OVER (PARTITION BY service ORDER BY event_time) AS incident FROM m)
+SELECT service, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS errors,
+       count(DISTINCT message) AS messages FROM g GROUP BY service, incident
+"""
+
+
+# --- traced requests --------------------------------------------------------------
+
+def timelines(silver: DataFrame) -> DataFrame:
+    """Per trace id in the messages: rows, time range, services in the order in
+    which they appear, and the service that failed first.
+
+    Rows are reduced to one per trace and service before a trace is gathered.
+    """
+    time_or_last = F.struct(F.col("event_time").isNull().alias("untimed"), "event_time")
+    traced = with_event_time(silver).withColumn("trace", F.regexp_extract("message", "trace=([0-9a-f]{16})", 1)).where("trace <> ''")
+    steps = traced.groupBy("trace", "service").agg(
+        F.count("*").alias("n"), F.min(time_or_last).alias("first"), F.max("event_time").alias("last"),
+        F.min(F.when(F.col("level").isin(*ERROR_LEVELS), time_or_last)).alias("failed"),
+    )
+    path = F.array_sort(F.collect_list(F.struct("first", "service")))
+    failed = F.min(F.when(F.col("failed").isNotNull(), F.struct("failed", "service")))
+    return steps.groupBy("trace").agg(
+        F.sum("n").alias("n"), F.min("first.event_time").alias("started_at"), F.max("last").alias("ended_at"),
+        F.transform(path, lambda s: s["service"]).alias("path"), failed["service"].alias("failed_first"),
+    )
+
+
+def trace_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """When each traced request ran, which services it passed and where it first failed."""
+    return timelines(_silver(spark, folder))
+
+
+TRACE_TIMELINES_SQL = f"""
+WITH t AS (SELECT regexp_extract(message, 'trace=([0-9a-f]{{16}})', 1) AS trace, service, level, event_time
+           FROM {silver_with_time_sql()} s),
+p AS (SELECT trace, service, count(*) AS n, min(event_time) AS a, max(event_time) AS b,
+             bool_or(level IN ('ERROR', 'FATAL', 'CRITICAL')) AS failed,
+             min(event_time) FILTER (level IN ('ERROR', 'FATAL', 'CRITICAL')) AS f
+      FROM t WHERE trace <> '' GROUP BY trace, service)
+SELECT trace, CAST(sum(n) AS BIGINT) AS n, min(a) AS started_at, max(b) AS ended_at,
+       list(service ORDER BY a NULLS LAST, service) AS path,
+       first(service ORDER BY f NULLS LAST, service) FILTER (failed) AS failed_first
+FROM p GROUP BY trace
+"""

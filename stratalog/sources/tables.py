@@ -5,10 +5,17 @@ A warehouse is a folder; each table is a folder of Parquet files under
 inference) and written by appends, so a crashed append leaves the table as it
 was (Spark's commit protocol only publishes a finished job). Empty appends are
 skipped: Spark would otherwise write an empty file.
+
+A table's rows can be replaced as a whole. The new rows are written to a folder
+of their own, and one rename to ``<table>.v<n>`` publishes it: the highest
+version is the table, so a stop at any point leaves the old or the new rows.
+Rewritten files lie in a folder ``rewritten`` within the version, apart from the
+files appended later, so that streams can follow the appended rows alone.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratalog.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from stratalog.sources import files
 
 BRONZE_TABLE = "raw_logs"
 SILVER_TABLE = "structured_logs"
@@ -26,6 +34,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+@dataclass(frozen=True)
+class Replaced:
+    """A finished replacement: the table's new folder, the one before, and the rows written."""
+
+    path: str
+    previous: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Locations of the two pipeline tables."""
@@ -37,27 +54,59 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{self.namespace}/{table}"
 
+    def version(self, table: str) -> int:
+        """How often the table was replaced."""
+        found = files.matching(self.spark, f"{self.path(table)}.v*")
+        return max((int(n) for f in found if (n := f.rpartition(".v")[2]).isdigit()), default=0)
+
+    def folder(self, table: str) -> str:
+        """The folder that holds the table's current rows."""
+        version = self.version(table)
+        return f"{self.path(table)}.v{version}" if version else self.path(table)
+
     @property
     def bronze_path(self) -> str:
-        return self.path(BRONZE_TABLE)
+        return self.folder(BRONZE_TABLE)
 
     @property
     def silver_path(self) -> str:
-        return self.path(SILVER_TABLE)
+        return self.folder(SILVER_TABLE)
+
+    def appended_files(self, table: str) -> str:
+        """Pattern of the folders in which streams find every row ever appended,
+        once each, however often the table was replaced."""
+        return f"{self.path(table)}{{,.v*}}"
+
+    def replace(self, table: str, rows: DataFrame, schema: StructType, expected: int | None = None) -> Replaced:
+        """Make ``rows`` the table's content in one step.
+
+        With ``expected``, another number of rows leaves the table as it was. The
+        previous folder is kept: running streams may still have to read it.
+        """
+        previous, target = self.folder(table), f"{self.path(table)}.v{self.version(table) + 1}"
+        staging = f"{self.path(table)}.next-{uuid.uuid4().hex[:12]}"
+        seen = Observation("replaced")
+        guard_required(rows, schema).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/rewritten")
+        n = int(seen.get["n"])
+        if expected is not None and n != expected:
+            raise RuntimeError(f"{expected} rows became {n}; {table} is left as it was")
+        files.rename(self.spark, staging, target)
+        return Replaced(target, previous, n)
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.folder(table))
 
     def ensure_tables(self) -> None:
         """Create both tables if absent; existing data is kept."""
-        from stratalog.sources import files
-
-        for path, schema in ((self.bronze_path, BRONZE_SCHEMA), (self.silver_path, SILVER_SCHEMA)):
+        for path, schema in ((self.path(BRONZE_TABLE), BRONZE_SCHEMA), (self.path(SILVER_TABLE), SILVER_SCHEMA)):
             if not files.exists(self.spark, path):
                 self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def bronze(self) -> DataFrame:
-        return self.spark.read.schema(BRONZE_SCHEMA).parquet(self.bronze_path)
+        return self._read(BRONZE_TABLE, BRONZE_SCHEMA)
 
     def silver(self) -> DataFrame:
-        return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_path)
+        return self._read(SILVER_TABLE, SILVER_SCHEMA)
 
     def append_bronze(self, rows: DataFrame) -> int:
         return append(rows, self.bronze_path, BRONZE_SCHEMA)

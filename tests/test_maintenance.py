@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratalog.plans import maintenance
@@ -84,3 +85,57 @@ def test_replaced_table_is_readable_with_declared_schema(spark, scratch_dir):
     wh = make(spark, scratch_dir)
     maintenance.repair_silver(wh)
     assert wh.silver().where(F.col("id") == 2).first().service == ""
+
+
+def test_stopped_replacement_leaves_the_table(spark, scratch_dir, monkeypatch):
+    wh = make(spark, scratch_dir)
+    before = sorted(tuple(r) for r in wh.bronze().collect())
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(files, "rename", stop)
+        with pytest.raises(OSError):
+            maintenance.compact_bronze(wh)
+    wh.ensure_tables()
+    assert sorted(tuple(r) for r in wh.bronze().collect()) == before
+    maintenance.compact_bronze(wh)
+    maintenance.compact_bronze(wh)
+    wh.append_bronze(spark.createDataFrame([(5, "new", "s", T2)], BRONZE_SCHEMA))
+    assert sorted(tuple(r) for r in wh.bronze().collect()) == [*before, (5, "new", "s", T2)]
+
+
+def test_repeated_bronze_ids_get_their_own(spark, scratch_dir):
+    wh = make(spark, scratch_dir)
+    wh.append_bronze(spark.createDataFrame([(4, "line 4 again", "s", T2), (2, "line 0", "s", T1)], BRONZE_SCHEMA))
+    old = sorted(tuple(r) for r in wh.bronze().collect())
+    got = sorted(tuple(r) for r in maintenance.repair_bronze_ids(wh).collect())
+    # Silver holds id 9, so new ids start at 10.
+    assert [r[:3] for r in got] == [
+        (1, 1, "line 1"), (2, 2, "line 0"), (3, 3, "line 3"), (4, 4, "line 4"),
+        (10, 2, "line 2"), (11, 4, "line 4 again"), (12, 4, "line 4 again"),
+    ]
+    assert sorted(r[1:] for r in got) == old
+    assert sorted(tuple(r) for r in wh.bronze().collect()) == [(r[0], *r[2:]) for r in got]
+    version = wh.bronze_path
+    assert maintenance.repair_bronze_ids(wh).count() == 7 and wh.bronze_path == version
+
+
+def test_unread_rows_take_the_latest_fitting_reply(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.ensure_tables()
+    unread = (1, None, "UNKNOWN", "unknown", "odd line", "regex", T1)
+    others = [(1, None, "UNKNOWN", "unknown", "another text", "regex", T1), (2, "t", "INFO", "a", "m", "regex", T1)]
+    wh.append_silver(spark.createDataFrame([unread, unread, *others], SILVER_SCHEMA))
+    # Replies made up for the test; the last two do not fit.
+    replies = spark.createDataFrame([
+        (1, 1, " odd line ", '{"level":"info","service":"old"}', T1),
+        (2, 1, "odd line", '{"level":"warn","service":"new","timestamp":"t9"}', T2),
+        (3, 1, "odd line", "no idea", T3),
+        (4, 2, "odd line", '{"level":"warn"}', T3),
+    ], "request_id long, id long, raw_text string, reply string, replied_at timestamp_ntz")
+    assert maintenance.upgrade_unmatched(wh, replies, "model", T3).rows == 4
+    new = (1, "t9", "WARN", "new", "odd line", "model", T3)
+    assert sorted(map(tuple, wh.silver().collect()), key=repr) == sorted([new, new, *others], key=repr)
+    assert maintenance.upgrade_unmatched(wh, replies, "model", T3) is None
