@@ -44,3 +44,15 @@ def components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges)).where("a <> b").distinct().checkpoint()
     roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of a forest with one row ``(node, parent)``
+    for each node below a root. Paths halve in every round."""
+    tops = parents.select("node", F.col("parent").alias("root"), F.lit(True).alias("moved"))
+    while not tops.where("moved").isEmpty():
+        above = tops.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        tops = tops.join(above, "root", "left").select(
+            "node", F.coalesce("above", "root").alias("root"), F.col("above").isNotNull().alias("moved")
+        ).checkpoint()
+    return tops.select("node", "root")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm.graph import components
+from stratalog.llm.graph import components, tree_roots
 from stratalog.llm.hashing import mix, text_slices, word_hashes
 from stratalog.sources.tables import read_table
 
@@ -172,12 +172,12 @@ def _sets_of(wanted: np.ndarray):
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the threshold."""
+    """The rows of ``pairs`` whose nodes ``a`` and ``b`` have full sets that reach the threshold."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     union = F.size("grams_a") + F.size("grams_b") - shared
-    return joined.where(100 * shared >= MIN_PERCENT * union).select("a", "b")
+    return joined.where(100 * shared >= MIN_PERCENT * union).select(*pairs.columns)
 
 
 # Whether sketches x and y allow a similarity of 0.8: the sets then differ in at
@@ -190,13 +190,6 @@ def _sketches(sets: DataFrame, name: str, key: str) -> DataFrame:
     return sets.select(F.col("node").alias(key), sketch.alias(name))
 
 
-def _placed(shared: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Parts and nodes with the root of each node's group so far."""
-    if roots is None:
-        return shared.select("part", "node", F.col("node").alias("root"))
-    return shared.join(roots, "node", "left").select("part", "node", F.coalesce("root", "node").alias("root"))
-
-
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.8 or more.
 
@@ -232,32 +225,36 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
 
     # Each group takes the node it shares most parts with among the leaders of
-    # other groups, and joins that node's group if the two are similar. Rounds
-    # go on while groups merge, so a cluster costs links, not pairs.
-    links, roots = None, None
+    # groups with a smaller root, and joins that group if the two are similar, so
+    # the links form trees. Rounds go on while groups merge: a cluster costs
+    # links, not pairs. Parts that lie in one group have done their work.
+    placed, trees = shared.selectExpr("part", "node", "node as root"), None
     while True:
-        least = "min(struct(root, node)) over (partition by part)"
-        apart = _placed(shared, roots).selectExpr("*", f"{least} as leader").where("leader.root <> root")
-        offers = apart.groupBy("root", "node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+        led = placed.selectExpr("*", f"min(struct(root, node)) {by_part} as leader").where("leader.root <> root")
+        offers = led.groupBy("root", "node", F.col("leader.root").alias("parent"), F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
         offers = offers.join(_sketches(sets, "x", "node"), "node").join(_sketches(sets, "y", "leader"), "leader").where(CLOSE)
-        best = offers.groupBy("root").agg(F.max_by(F.struct("node", "leader"), F.struct("n", "node", "leader")).alias("pair"))
-        found = _similar(best.select(F.col("pair.node").alias("a"), F.col("pair.leader").alias("b")), sets).checkpoint()
+        best = offers.groupBy("root").agg(F.max_by(F.struct("node", "leader", "parent"), F.struct("n", "node", "leader")).alias("pair"))
+        pairs = best.select(F.col("pair.node").alias("a"), F.col("pair.leader").alias("b"), F.col("root").alias("node"), "pair.parent")
+        found = _similar(pairs, sets).checkpoint()
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        roots = components(links).checkpoint()
+        tops = tree_roots(found)
+        trees = tops if trees is None else trees.union(tops)
+        placed = (
+            placed.join(tops.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+            .select("part", "node", F.coalesce("top", "root").alias("root"))
+            .selectExpr("*", f"min(root) {by_part} as low", f"max(root) {by_part} as high")
+            .where("low <> high").select("part", "node", "root").checkpoint()
+        )
 
     # What still shares a part with another group is compared directly, as far
     # as the sketches leave it open.
-    apart = (
-        _placed(shared, roots).selectExpr("*", f"min(root) {by_part} as low", f"max(root) {by_part} as high")
-        .where("low <> high").select("part", "node", "root")
-    )
-    x = apart.join(_sketches(sets, "x", "node"), "node").select("part", F.col("node").alias("a"), F.col("root").alias("root_a"), "x")
-    y = apart.join(_sketches(sets, "y", "node"), "node").select("part", F.col("node").alias("b"), F.col("root").alias("root_b"), "y")
-    rest = _similar(x.join(y, "part").where(f"root_a < root_b and {CLOSE}").select("a", "b").distinct(), sets)
+    x = placed.join(_sketches(sets, "x", "node"), "node").select("part", F.col("node").alias("a"), F.col("root").alias("root_a"), "x")
+    y = placed.join(_sketches(sets, "y", "node"), "node").select("part", F.col("node").alias("b"), F.col("root").alias("root_b"), "y")
+    rest = _similar(x.join(y, "part").where(f"root_a < root_b and {CLOSE}").select("a", "b", "root_a", "root_b").distinct(), sets)
+    tops = components(rest.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).where("node <> root")
+    groups = tree_roots((tops if trees is None else trees.union(tops)).withColumnRenamed("root", "parent"))
 
-    groups = components(rest if links is None else links.union(rest))
     labels = (
         signatures.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
         .join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
