@@ -182,7 +182,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 # Whether sketches x and y allow a similarity of 0.8: the sets then differ in at
 # most a ninth of their summed sizes, and neither is over 5/4 of the other.
-CLOSE = "9 * (" + " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS)) + ") <= x.n + y.n and 5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n"
+DISTANCE = "(" + " + ".join(f"bit_count(x.s{i} ^ y.s{i})" for i in range(SKETCH_WORDS)) + ")"
+CLOSE = f"9 * {DISTANCE} <= x.n + y.n and 5 * x.n >= 4 * y.n and 5 * y.n >= 4 * x.n"
 
 
 def _sketches(sets: DataFrame, name: str, key: str) -> DataFrame:
@@ -224,18 +225,20 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         .join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     )
 
-    # Each group takes the node it shares most parts with among the leaders of
-    # groups with a smaller root, and joins that group if the two are similar, so
-    # the links form trees. Rounds go on while groups merge: a cluster costs
-    # links, not pairs. Parts that lie in one group have done their work.
+    # Every part has a leader, a node of the group with the least root. A group is
+    # compared with each group that leads it, by the pair with the closest
+    # sketches, and joins the least one that is similar, so the links form trees.
+    # Rounds go on while groups merge: a cluster costs links, not pairs. Parts
+    # that lie in one group have done their work.
     placed, trees = shared.selectExpr("part", "node", "node as root"), None
     while True:
         led = placed.selectExpr("*", f"min(struct(root, node)) {by_part} as leader").where("leader.root <> root")
-        offers = led.groupBy("root", "node", F.col("leader.root").alias("parent"), F.col("leader.node").alias("leader")).agg(F.count("*").alias("n"))
+        offers = led.select("root", "node", F.col("leader.root").alias("parent"), F.col("leader.node").alias("leader")).distinct()
         offers = offers.join(_sketches(sets, "x", "node"), "node").join(_sketches(sets, "y", "leader"), "leader").where(CLOSE)
-        best = offers.groupBy("root").agg(F.max_by(F.struct("node", "leader", "parent"), F.struct("n", "node", "leader")).alias("pair"))
-        pairs = best.select(F.col("pair.node").alias("a"), F.col("pair.leader").alias("b"), F.col("root").alias("node"), "pair.parent")
-        found = _similar(pairs, sets).checkpoint()
+        gap = F.expr(f"{DISTANCE} / (x.n + y.n)").alias("gap")
+        best = offers.groupBy("root", "parent").agg(F.min_by(F.struct("node", "leader"), F.struct(gap, "node", "leader")).alias("pair"))
+        pairs = best.select(F.col("pair.node").alias("a"), F.col("pair.leader").alias("b"), "root", "parent")
+        found = _similar(pairs, sets).groupBy(F.col("root").alias("node")).agg(F.min("parent").alias("parent")).checkpoint()
         if found.isEmpty():
             break
         tops = tree_roots(found)
