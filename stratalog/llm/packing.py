@@ -16,11 +16,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from stratalog.sources.tables import read_table
 
@@ -36,6 +36,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # its neighbours) or separators that only Python takes for white space are
 # encoded as a whole.
 _WHOLE = re.compile("<\\||Σ|[\x1c-\x1f]")
+PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
 # Words that a worker remembers.
 _REMEMBERED = 400_000
 
@@ -92,22 +93,24 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
         encoder = _encoder(tokenizer_json)
         end, step = np.array([END_TOKEN], "<u4").tobytes(), 4 * SEQUENCE_TOKENS
         for batch in batches:
-            rows, starts, lengths, checks = [], [], [], []
+            rows, starts, pieces = [], [], []
             for i, text in enumerate(batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), step):
-                    piece = ids[at : at + step]
                     rows.append(i)
                     starts.append(at // 4)
-                    lengths.append(len(piece) // 4)
-                    checks.append(zlib.crc32(piece))
+                    pieces.append(ids[at : at + step])
             start = np.array(starts, np.int64)
+            ends = np.cumsum([0, *(len(piece) // 4 for piece in pieces)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array((start // SEQUENCE_TOKENS).astype(np.int32)), pa.array(start), pa.array(lengths, pa.int64()), pa.array(checks, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                [
+                    batch.column(0).take(pa.array(rows, pa.int64())), pa.array((start // SEQUENCE_TOKENS).astype(np.int32)), pa.array(start), pa.array(np.diff(ends)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(pieces), "<i4"))),
+                ],
+                ["doc_id", "piece", "start", "length", "ids"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return documents.select("doc_id", "text").mapInArrow(cut, PIECE)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -157,38 +160,44 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _pack(group: pd.DataFrame) -> pd.DataFrame:
+def _pack(group: pa.Table) -> pa.Table:
     sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
     lengths = group["length"].to_numpy()
     for k, inside in enumerate(best_two_fit(lengths, SEQUENCE_TOKENS)):
         sequence[inside] = k
         offset[inside] = np.cumsum(lengths[inside]) - lengths[inside]
-    return group.assign(sequence_id=group["bucket"] * (1 << 32) + sequence, offset=offset).drop(columns="bucket")
+    first = group["bucket"][0].as_py() << 32
+    return group.drop_columns("bucket").append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """Assign every piece of every document a place in a training sequence.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
-    before it), ``length``, ``ids_crc32`` (of its little-endian 32-bit ids),
-    ``sequence_id`` and ``offset``. Sequences hold at most 4096 tokens without
-    gaps. Only longer documents are cut. Null and empty texts are just the
-    closing token. Repeated rows are packed each; other columns are ignored.
+    before it), ``length``, ``ids`` (its tokens), ``sequence_id`` and
+    ``offset``. The ids of a sequence's pieces, joined by offset, are the
+    sequence: at most 4096 tokens without gaps. Only longer documents are cut.
+    Null and empty texts are just the closing token. Repeated rows are packed
+    each; other columns are ignored.
     """
     pieces = tokenized_pieces(documents, tokenizer_json).checkpoint()
     short = pieces.where(F.col("length") < SEQUENCE_TOKENS)
     groups = short.count() // GROUP_PIECES + 1
     # Equal rows must not meet in one group, so rows are dealt by their place.
     dealt = short.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    packed = dealt.groupBy("bucket").applyInPandas(
-        _pack, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    )
+    packed = dealt.groupBy("bucket").applyInArrow(_pack, f"{PIECE}, sequence_id long, offset long")
     full = pieces.where(F.col("length") == SEQUENCE_TOKENS).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     return packed.union(full)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """Checksums of token ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(x.values.to_numpy().astype("<i4")) for x in ids], pa.int64())
+
+
 def tokenizer_file(path: str | None = None) -> str:
     """The tokenizer's description, to be shipped to tasks with the code."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
@@ -196,5 +205,7 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences from all documents of a folder of tables."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+    """Places in training sequences of all documents of a folder of tables, with
+    a checksum of each piece's tokens."""
+    packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

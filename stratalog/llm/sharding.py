@@ -20,6 +20,9 @@ from stratalog.sources.tables import read_table
 SHARDS = 24
 RANGE_BITS = 16
 ROW_BYTES = 8
+# Rows are numbered in at least this many parts of each shard, and in parts of
+# about this many rows.
+PARTS, PART_ROWS = 64, 250_000
 
 
 def smallest_capacity(ends: list[int], shards: int) -> int:
@@ -72,36 +75,40 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Assign every document a shard and a gapless slot in it.
+    """Put every document into a shard, at a gapless slot.
 
     A row weighs its text's UTF-8 bytes plus 8; null texts count as empty.
-    Equal texts share a shard. Returns ``doc_id``, ``size``, ``text_crc32``,
-    ``law`` (always ``bytes``), ``shard``, ``slot`` (from 0) and ``grown_shard``
-    (null: this law promises nothing about a further shard), one row per input
-    row. Other columns are ignored.
+    Equal texts share a shard. Returns ``doc_id``, ``text``, ``size``, ``shard``
+    and ``slot`` (from 0), one row per input row. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(
-        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        "doc_id", "text", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(text), 64 - RANGE_BITS).alias("place"),
-    ).checkpoint()
-    ranges = sorted(rows.groupBy("place").agg(F.sum("size")).collect())
+    )
+    ranges = sorted(rows.groupBy("place").agg(F.sum("size"), F.count("*")).collect())
     cuts = minimax_cuts([r[1] for r in ranges], shards)
     shard = sum(((F.col("place") >= ranges[c][0]).cast("int") for c in cuts if c < len(ranges)), F.lit(0))
 
-    # Rows are numbered within their stored partition first, so that no shard
-    # has to pass through one task.
-    placed = rows.select("*", shard.alias("shard"), F.spark_partition_id().alias("part"))
-    numbered = placed.selectExpr("*", "row_number() over (partition by part, shard order by doc_id, text_crc32) - 1 as within")
+    # Rows are numbered within parts of a shard first, so that no shard has to
+    # pass through one task. Parts follow the doc_id, as copies share a shard.
+    parts = max(PARTS, sum(r[2] for r in ranges) // (shards * PART_ROWS) + 1)
+    placed = rows.select("doc_id", "text", "size", shard.alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    numbered = placed.selectExpr("*", "row_number() over (partition by part, shard order by doc_id, size) - 1 as within")
     before = placed.groupBy("part", "shard").agg(F.count("*").alias("n")).selectExpr(
         "part", "shard", "coalesce(sum(n) over (partition by shard order by part rows between unbounded preceding and 1 preceding), 0) as before"
     )
-    return numbered.join(before, ["part", "shard"]).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", (F.col("before") + F.col("within")).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+    return numbered.join(F.broadcast(before), ["part", "shard"]).select("doc_id", "text", "size", "shard", (F.col("before") + F.col("within")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shards of the documents of a folder of tables."""
-    return shard_documents(read_table(spark, folder, "documents"))
+    """Places in shards of the documents of a folder of tables, with a checksum
+    of each text.
+
+    ``law`` names what shards are balanced by; ``grown_shard`` is null, as this
+    law promises nothing about a further shard.
+    """
+    return shard_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
