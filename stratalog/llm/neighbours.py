@@ -60,16 +60,24 @@ def hilbert_place(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
+def _spread(ids: np.ndarray, curve: int) -> np.ndarray:
+    """Fractions from ids, in an order of its own for every curve (the mixer of SplitMix64)."""
+    x = ids.astype(np.uint64) + np.uint64((curve + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ x >> np.uint64(31)) >> np.uint64(44)).astype(np.float64) / (1 << 20)
+
+
 def _places(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """A place per vector and curve. A fraction from the id spreads equal vectors."""
+    """A place per vector and curve. A fraction from the id spreads equal vectors,
+    so that a query meets other copies on every curve."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    spread = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.float64) / (1 << 20)
     out = np.empty((len(vectors), CURVES))
     for c in range(CURVES):
         rng = np.random.default_rng(c)
         flat = units @ rng.normal(size=(vectors.shape[1], DIMENSIONS)) + rng.uniform(-0.5, 0.5, DIMENSIONS)
         cells = np.clip((flat + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1)
-        out[:, c] = hilbert_place(cells) + spread
+        out[:, c] = hilbert_place(cells) + _spread(ids, c)
     return out
 
 

@@ -29,3 +29,11 @@ def test_recall_ties_and_odd_vectors(spark):
         hits += len({r.vec_id for r in mine} & set(np.lexsort((np.arange(1500), -full[q].round(9)))[:20].tolist()))
     assert hits / (75 * 20) >= 0.9 and {r.query_id for r in got} == set(range(0, 1500, 20))
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_copies_of_a_common_vector_are_found(spark):
+    x = np.random.default_rng(8).normal(size=(3000, 16))
+    x[::2] = x[0]
+    got = nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    hits = [r.vec_id in [i for i in range(0, 42, 2) if i != r.query_id][:20] for r in got if r.query_id % 2 == 0]
+    assert len(hits) == 150 * 20 and np.mean(hits) > 0.97
