@@ -4,10 +4,14 @@ Every paragraph gives points for its length and commas to its parent, and half
 as many to its grandparent. Points are discounted by the share of the text that
 is links. The container with most points is kept, with its siblings that read
 like text.
+
+Forms and containers with names such as "sidebar" are left out, unless hardly
+any prose stands outside them: then they wrap the article.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from html.parser import HTMLParser
 
@@ -18,12 +22,16 @@ from pyspark.sql import functions as F
 from stratalog.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = set("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+DROPPED = set("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 BLOCKS = set(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul aside".split()
 )
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd", "div", "section", "article", "main", "body"}
+HEAD = set("base link meta noscript script style template title".split())
+# A form or clutter-named container counts as a wrapper if it holds this many
+# times the prose outside.
+WRAPPER = 4
 # Names that pages give to everything but the article.
 CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
@@ -35,10 +43,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "score")
+    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "score")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped, self.score = tag, parent, dropped, 0.0
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful, self.score = tag, parent, dropped, doubtful, 0.0
         self.children: list[Node | str] = []
 
 
@@ -56,7 +64,14 @@ class _Tree(HTMLParser):
         if node.parent and node.tag in tags:
             self.at = node.parent
 
+    def _leave_head(self) -> None:
+        """Content ends a head that its author left open."""
+        if self.at.tag == "head":
+            self.at = self.at.parent
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self._leave_head()
         if tag in VOID:
             self.at.children.append(" ")
             return
@@ -69,8 +84,8 @@ class _Tree(HTMLParser):
         hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style") or "") or named.get("aria-hidden") == "true"
         label = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         clutter = tag not in ("html", "body", "article", "main") and CLUTTER.search(label)
-        drop = tag in DROPPED or bool(hidden) or bool(clutter) or (tag == "header" and not inside_article)
-        node = Node(tag, self.at, drop)
+        drop = tag in DROPPED or bool(hidden) or (tag == "header" and not inside_article)
+        node = Node(tag, self.at, drop, not drop and (tag == "form" or bool(clutter)))
         self.at.children.append(node)
         self.at = node
 
@@ -84,6 +99,8 @@ class _Tree(HTMLParser):
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         self.at.children.append(data)
 
 
@@ -132,16 +149,47 @@ def _measure(root: Node) -> tuple[list[Node], dict[int, tuple[int, int]]]:
     return order, sizes
 
 
+def _drop_clutter(root: Node) -> None:
+    """Drop the doubtful containers, but for those that wrap the page's prose."""
+    order, sizes = _measure(root)
+    # Prose below each node outside doubtful containers, and the outermost of these.
+    plain: dict[int, int] = {id(root): 0}
+    inner: dict[int, list[Node]] = {id(root): []}
+    area, linked = {id(root): root}, {id(root): False}
+    for node in order:
+        if node is not root:
+            area[id(node)] = node if node.doubtful else area[id(node.parent)]
+            linked[id(node)] = node.tag == "a" or linked[id(node.parent)]
+        if node.doubtful:
+            plain[id(node)], inner[id(node)] = 0, []
+            inner[id(area[id(node.parent)])].append(node)
+            node.dropped = True
+        if not linked[id(node)]:
+            plain[id(area[id(node)])] += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+    waiting: list[tuple[int, int, Node]] = []
+
+    def enter(node: Node) -> int:
+        for n in inner[id(node)]:
+            heapq.heappush(waiting, (sizes[id(n)][1] - sizes[id(n)][0], id(n), n))
+        return plain[id(node)]
+
+    outside = enter(root)
+    while waiting and -waiting[0][0] > WRAPPER * outside:
+        node = heapq.heappop(waiting)[2]
+        node.dropped = False
+        outside += enter(node)
+
+
 def main_text(html: str) -> str:
     """The main text of a page, one block per line; empty if there is none."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_clutter(tree.root)
     order, sizes = _measure(tree.root)
     prose = lambda n: 1 - sizes[id(n)][1] / max(sizes[id(n)][0], 1)
     for node in order:
-        own = "".join(c if isinstance(c, str) else _inline(c) for c in node.children)
-        if node.tag in PARAGRAPHS and own.strip():
+        if node.tag in PARAGRAPHS and (own := _inline(node)).strip():
             points = 1 + own.count(",") + min(len(own) / 100, 3)
             holder = node.parent or node
             holder.score += points
@@ -161,11 +209,16 @@ def main_text(html: str) -> str:
     return "\n".join(block for node in kept for block in _blocks(node))
 
 
-def _inline(node: Node) -> str:
-    """Text of an inline element; blocks have their own points."""
-    if node.dropped or node.tag in BLOCKS:
-        return ""
-    return "".join(c if isinstance(c, str) else _inline(c) for c in node.children[:1000])
+def _inline(block: Node) -> str:
+    """Text of a block and its inline elements; blocks within it have their own points."""
+    out, todo = [], list(reversed(block.children))
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            out.append(item)
+        elif not item.dropped and item.tag not in BLOCKS:
+            todo.extend(reversed(item.children))
+    return "".join(out)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
