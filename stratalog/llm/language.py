@@ -4,13 +4,14 @@ Every language has a codeword of plus and minus ones. One binary classifier per
 code bit, a logistic regression over hashed character n-grams, predicts that
 bit for a text. Decoding adds each bit's loss, weighted by how well the bit was
 learned, and takes the language with the nearest codeword; a runner-up that is
-nearly as close marks the text as ambiguous.
+nearly as close marks the text as ambiguous. A text that is farther from every
+codeword than labelled texts are is in none of the languages.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -68,16 +69,18 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     bit_weights: np.ndarray
+    # Texts whose mean loss per bit is above this are in no language.
+    limit: float = np.inf
 
-    def decode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the nearest codeword, its share of the total likelihood, and ambiguity."""
+    def decode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the nearest codeword, its share of the total likelihood, ambiguity, and mean loss per bit."""
         margins = np.clip(features @ self.weights[:-1] + self.weights[-1], -30, 30)
         losses = np.log1p(np.exp(-margins[:, None, :] * self.code[None])) @ self.bit_weights
         likely = np.exp(losses.min(1, keepdims=True) - losses)
         best = losses.argmin(1)
         ordered = np.sort(losses, 1)
         close = ordered[:, 1] - ordered[:, 0] < AMBIGUOUS_GAP * self.bit_weights.sum() if losses.shape[1] > 1 else np.zeros(len(best), bool)
-        return best, 1 / likely.sum(1), close
+        return best, 1 / likely.sum(1), close, ordered[:, 0] / max(self.bit_weights.sum(), 1e-9)
 
 
 def fit(texts: list[str], labels: list[str], steps: int = 300) -> LanguageModel:
@@ -101,6 +104,23 @@ def fit(texts: list[str], labels: list[str], steps: int = 300) -> LanguageModel:
     return LanguageModel(languages, code, w, np.clip(2 * right - 1, 0.05, 1).astype(np.float32))
 
 
+def farthest_allowed(texts: list[str], labels: list[str]) -> float:
+    """A limit for the mean loss per bit that keeps every labelled text.
+
+    Each half of the texts is judged by a model of the other half. The limit is
+    half-way from the largest loss to that of a guess.
+    """
+    largest = 0.0
+    for part in (0, 1):
+        model = fit(texts[part::2], labels[part::2])
+        others = texts[1 - part :: 2]
+        if not model.languages or not others:
+            return np.inf
+        for at in range(0, len(others), 256):
+            largest = max(largest, float(model.decode(np.array([ngram_features(t) for t in others[at : at + 256]]))[3].max()))
+    return max(largest, (largest + np.log(2)) / 2)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the ids, kept out of training."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -122,7 +142,8 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
         limit = F.when(F.col("lang") == lang, min(1_000_000, int(1_000_000 * training_rows / len(counts) / n) + 1)).otherwise(limit)
     sample = rows.where(place < limit).select("doc_id", "text", "lang").collect()
     sample.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in sample], [r["lang"] for r in sample])
+    texts, labels = [r["text"] for r in sample], [r["lang"] for r in sample]
+    return replace(fit(texts, labels), limit=farthest_allowed(texts, labels))
 
 
 def predictor(model: LanguageModel):
@@ -135,8 +156,10 @@ def predictor(model: LanguageModel):
         known = [i for i, t in enumerate(texts) if model.languages and t.is_valid and _LETTER.search(t.as_py())]
         for first in range(0, len(known), 256):
             rows = known[first : first + 256]
-            best, score, close = model.decode(np.array([ngram_features(texts[i].as_py()) for i in rows]))
-            names[rows], scores[rows], unsure[rows] = [model.languages[b] for b in best], score, close
+            best, score, close, loss = model.decode(np.array([ngram_features(texts[i].as_py()) for i in rows]))
+            near = loss <= model.limit
+            names[rows] = [model.languages[b] if n else UNDETERMINED for b, n in zip(best, near)]
+            scores[rows], unsure[rows] = np.where(near, score, 0), close & near
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)], ["lang_pred", "score", "ambiguous"])
 
     return predict
@@ -146,8 +169,8 @@ def identify(documents: DataFrame) -> DataFrame:
     """Predict the language of every document.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` (0 to 1) and
-    ``ambiguous``, one row per input row. Texts that are null or have no letter
-    are ``und`` with score 0, as is everything when no row has a label. Rows
+    ``ambiguous``, one row per input row. Texts that are null, have no letter
+    or are far from every language are ``und`` with score 0, as is everything when no row has a label. Rows
     without a doc_id are not held out. Other columns are ignored.
     """
     found = predictor(train(documents))("text")
@@ -155,9 +178,13 @@ def identify(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents that have a language: rows whose text is null or has no
-    letters go. An ambiguous text still is in one of its languages and stays."""
-    return documents.where(predictor(train(documents))("text")["lang_pred"] != UNDETERMINED)
+    """The documents that have a language: rows go whose text is null, has no
+    letters or is far from every language. An ambiguous text still is in one of
+    its languages and stays. Without labels all texts with letters stay."""
+    model = train(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(predictor(model)("text")["lang_pred"] != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
