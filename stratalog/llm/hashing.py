@@ -19,8 +19,8 @@ SPACES = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 SLICE_BYTES = 1 << 21
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 
 
@@ -34,8 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
-_BYTE_VALUE[_IS_SPACE] = 0
-_BYTE_VALUE = _BYTE_VALUE[_LOWER]
+_FOLDED_VALUE = _BYTE_VALUE[LOWER]
 _BASE = 0xD6E8FEB86659FD93
 
 
@@ -71,20 +70,32 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of a slice, and the byte after its last.
+
+    ``separates`` says for each byte value whether it stands between words.
+    """
+    solid = ~separates[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate(([False], solid[:-1]))))
+    ends = np.flatnonzero(solid & (edge[1:] | ~np.concatenate((solid[1:], [False])))) + 1
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hashes of spans of bytes; with ``fold``, A-Z count as a-z."""
+    up, down = _Powers.take(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUE if fold else _BYTE_VALUE)[data] * up[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _STEP)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice, and per text the index of its first word
     (with one closing entry). Words are runs without ASCII white space; A-Z
     count as a-z."""
-    n = len(data)
-    if n == 0:
+    if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _Powers.take(n + 1)
-    solid = ~_IS_SPACE[data]
-    edge = np.zeros(n + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate(([False], solid[:-1]))))
-    ends = np.flatnonzero(solid & (edge[1:] | ~np.concatenate((solid[1:], [False])))) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _STEP)
-    return hashes, np.searchsorted(starts, offsets)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
