@@ -27,8 +27,10 @@ def mark_copies(documents: DataFrame) -> DataFrame:
     size = F.length(F.coalesce("text", F.lit("")))
     rows = written(documents.select("doc_id", size.alias("size"), text_digest(F.col("text")).alias("digest")), "digests")
     repeated = DigestIndex.empty(documents.sparkSession, rows.count()).add(rows).live(least=2)
-    best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), "doc_id")).alias("best")
-    groups = rows.join(repeated.select("digest"), "digest", "left_semi").groupBy("digest").agg(best, F.count("*").alias("n"))
+    # Copies within a task become one row before they meet those of other tasks.
+    best = F.min(F.struct((-F.col("size")).alias("short"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")).alias("best")
+    near = rows.groupBy("digest", F.spark_partition_id().alias("task")).agg(best, F.count("*").alias("n"))
+    groups = near.join(repeated.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.min("best").alias("best"), F.sum("n").alias("n"))
     found = rows.join(groups.select("digest", F.col("best.doc_id").alias("keep_id"), "n"), "digest", "left")
     keep = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select(
