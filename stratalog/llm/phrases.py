@@ -34,6 +34,8 @@ TOP = 2000
 # Words of input for which the suffixes are dealt to one more group.
 GROUP_WORDS = 4_000_000
 BITMAP_BITS = 25
+# Suffixes that a task sums up before it sends them.
+HELD_SUFFIXES = 1_000_000
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -61,15 +63,15 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(0, upto).astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
 
 
-def _over_words(documents: DataFrame, read: Callable[[Words], pa.RecordBatch], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _over_words(documents: DataFrame, read: Callable[[Iterator[Words]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
-                words = Words(batch.column(0).slice(row, len(offsets) - 1), data, offsets)
-                if len(words.keys):
-                    yield read(words)
+                found = Words(batch.column(0).slice(row, len(offsets) - 1), data, offsets)
+                if len(found.keys):
+                    yield found
 
-    return documents.select("lang", "text").mapInArrow(run, schema)
+    return documents.select("lang", "text").mapInArrow(lambda batches: read(words(batches)), schema)
 
 
 def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +84,11 @@ def _signed(keys: np.ndarray) -> pa.Array:
     return pa.array(keys.view(np.int64))
 
 
-def _words(words: Words) -> pa.RecordBatch:
-    at, counts = _count(words.keys)
-    langs = words.langs.take(pa.array(words.lang[at]))
-    return pa.RecordBatch.from_arrays([_signed(words.keys[at]), langs, words.spelled(at), pa.array(counts)], ["key", "lang", "word", "n"])
+def _words(texts: Iterator[Words]) -> Iterator[pa.RecordBatch]:
+    for words in texts:
+        at, counts = _count(words.keys)
+        langs = words.langs.take(pa.array(words.lang[at]))
+        yield pa.RecordBatch.from_arrays([_signed(words.keys[at]), langs, words.spelled(at), pa.array(counts)], ["key", "lang", "word", "n"])
 
 
 def bitmap(keys: DataFrame) -> np.ndarray:
@@ -110,44 +113,68 @@ def _pair_keys(words: Words) -> np.ndarray:
     return mix(words.keys[:-1] * np.uint64(3) + words.keys[1:])
 
 
-def _pairs(frequent: np.ndarray) -> Callable[[Words], pa.RecordBatch]:
-    def read(words: Words) -> pa.RecordBatch:
-        known = _marked(frequent, words.keys)
-        keys = _pair_keys(words)[words.joined & known[1:] & known[:-1]]
-        at, counts = _count(keys)
-        return pa.RecordBatch.from_arrays([_signed(keys[at]), pa.array(counts)], ["key", "n"])
+def _pairs(frequent: np.ndarray) -> Callable[[Iterator[Words]], Iterator[pa.RecordBatch]]:
+    def read(texts: Iterator[Words]) -> Iterator[pa.RecordBatch]:
+        for words in texts:
+            known = _marked(frequent, words.keys)
+            keys = _pair_keys(words)[words.joined & known[1:] & known[:-1]]
+            at, counts = _count(keys)
+            yield pa.RecordBatch.from_arrays([_signed(keys[at]), pa.array(counts)], ["key", "n"])
 
     return read
 
 
-def _suffixes(frequent: np.ndarray, groups: int) -> Callable[[Words], pa.RecordBatch]:
-    """Suffixes that go on as long as pairs are frequent, each with its group.
+def _suffix_rows(words: Words, frequent: np.ndarray) -> np.ndarray:
+    """The keys of every suffix that starts with a frequent pair, closed by zeros.
 
-    Pairs and longer suffixes travel apart: the first by two, the others by three
-    leading words, so that what follows a very common pair is spread.
+    A suffix goes on as long as its pairs are frequent. Pairs and longer suffixes
+    are rows of their own.
     """
-
-    def read(words: Words) -> pa.RecordBatch:
-        pairs = _pair_keys(words)
-        goes_on = np.zeros(len(words.keys) + MOST_WORDS, bool)
-        goes_on[: len(pairs)] = words.joined & _marked(frequent, pairs)
-        at = np.flatnonzero(goes_on)
-        padded = np.append(words.keys, np.zeros(MOST_WORDS, np.uint64))
-        suffix, there = np.zeros((len(at), MOST_WORDS), np.uint64), np.ones(len(at), bool)
-        for k in range(MOST_WORDS):
-            suffix[:, k] = np.where(there, padded[at + k], 0)
-            there &= goes_on[at + k]
-        short = suffix.copy()
-        short[:, 2:] = 0
-        rows = np.concatenate((short, suffix[suffix[:, 2] > 0]))
-        whole = rows[:, 0]
-        for k in range(1, MOST_WORDS):
-            whole = mix(whole * np.uint64(3) + rows[:, k])
-        first, counts = _count(whole)
-        rows = rows[first]
+    goes_on = np.zeros(len(words.keys) + MOST_WORDS, bool)
+    goes_on[: len(words.joined)] = words.joined & _marked(frequent, _pair_keys(words))
+    at = np.flatnonzero(goes_on)
+    padded = np.append(words.keys, np.zeros(MOST_WORDS, np.uint64))
+    suffix, there = np.zeros((len(at), MOST_WORDS), np.uint64), np.ones(len(at), bool)
+    for k in range(MOST_WORDS):
+        suffix[:, k] = np.where(there, padded[at + k], 0)
+        there &= goes_on[at + k]
+    short = suffix.copy()
+    short[:, 2:] = 0
+    return np.concatenate((short, suffix[suffix[:, 2] > 0]))
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct suffixes of all parts with the sums of their counts."""
+    rows, counts = (np.concatenate(x) for x in zip(*parts))
+    whole = rows[:, 0]
+    for k in range(1, MOST_WORDS):
+        whole = mix(whole * np.uint64(3) + rows[:, k])
+    order = np.argsort(whole)
+    first = np.flatnonzero(np.append(True, np.diff(whole[order]) != 0)[: len(order)])
+    return rows[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _suffixes(frequent: np.ndarray, groups: int) -> Callable[[Iterator[Words]], Iterator[pa.RecordBatch]]:
+    """Suffixes with the group that sorts them: pairs go by two leading words,
+    longer ones by three, so that what follows a very common pair is spread."""
+
+    def dealt(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, counts = _merged(parts)
         group = mix(rows[:, 0] + mix(rows[:, 1] + mix(rows[:, 2]))) % np.uint64(groups)
         return pa.RecordBatch.from_arrays([_signed(group), *(_signed(rows[:, k].copy()) for k in range(MOST_WORDS)), pa.array(counts)], ["group", *_KEYS, "n"])
 
+    def read(texts: Iterator[Words]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for words in texts:
+            rows = _suffix_rows(words, frequent)
+            parts.append(_merged([(rows, np.ones(len(rows), np.int64))]))
+            held += len(parts[-1][0])
+            if held > HELD_SUFFIXES:
+                yield dealt(parts)
+                parts, held = [], 0
+        if parts:
+            yield dealt(parts)
+
     return read
 
 
