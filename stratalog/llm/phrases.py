@@ -154,14 +154,36 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return rows[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def _packed(rows: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted suffixes as their distinct keys and compressed columns of places
+    among these: a third of the rows' size."""
+    keys, places = np.unique(rows, return_inverse=True)
+    columns = np.concatenate((places.reshape(rows.shape).T.ravel(), counts)).astype("<u4")
+    return keys.tobytes(), pa.compress(columns.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(n: int, keys: bytes, columns: bytes) -> tuple[np.ndarray, np.ndarray]:
+    size = 4 * n * (MOST_WORDS + 1)
+    data = np.frombuffer(pa.decompress(columns, size, "zstd", asbytes=True), np.uint8).reshape(4, -1).T
+    data = np.ascontiguousarray(data).view("<u4").reshape(MOST_WORDS + 1, n)
+    return np.frombuffer(keys, np.uint64)[data[:MOST_WORDS].T], data[MOST_WORDS].astype(np.int64)
+
+
 def _suffixes(frequent: np.ndarray, groups: int) -> Callable[[Iterator[Words]], Iterator[pa.RecordBatch]]:
-    """Suffixes with the group that sorts them: pairs go by two leading words,
+    """Suffixes, packed by the group that sorts them: pairs go by two leading words,
     longer ones by three, so that what follows a very common pair is spread."""
 
     def dealt(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         rows, counts = _merged(parts)
         group = mix(rows[:, 0] + mix(rows[:, 1] + mix(rows[:, 2]))) % np.uint64(groups)
-        return pa.RecordBatch.from_arrays([_signed(group), *(_signed(rows[:, k].copy()) for k in range(MOST_WORDS)), pa.array(counts)], ["group", *_KEYS, "n"])
+        order = np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0], group))
+        rows, counts, group = rows[order], counts[order], group[order]
+        bounds = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)) if len(group) else np.zeros(1, np.int64)
+        packs = [_packed(rows[a:b], counts[a:b]) for a, b in zip(bounds, bounds[1:])]
+        return pa.RecordBatch.from_arrays(
+            [_signed(group[bounds[:-1]]), pa.array(np.diff(bounds)), pa.array([k for k, _ in packs], pa.binary()), pa.array([c for _, c in packs], pa.binary())],
+            ["group", "n", "keys", "columns"],
+        )
 
     def read(texts: Iterator[Words]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -215,8 +237,8 @@ def equal_ranges(rows: np.ndarray, sizes: np.ndarray, least: int) -> Iterator[tu
 
 def _sorted(least: int) -> Callable[[pa.Table], pa.Table]:
     def count(group: pa.Table) -> pa.Table:
-        rows = np.stack([group[k].to_numpy().view(np.uint64) for k in _KEYS], 1)
-        sizes, out, counts = group["n"].to_numpy(), [], []
+        rows, sizes = _merged([_unpacked(*(x.as_py() for x in pack)) for pack in zip(group["n"], group["keys"], group["columns"])])
+        out, counts = [], []
         for part, depths in ((rows[:, 2] == 0, (2,)), (rows[:, 2] > 0, range(3, MOST_WORDS + 1))):
             for depth, at, totals in equal_ranges(rows[part], sizes[part], least):
                 if depth in depths:
@@ -240,7 +262,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> tuple[Da
     pairs = _over_words(documents, _pairs(bitmap(known)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     groups = (words.agg(F.sum("n")).first()[0] or 0) // GROUP_WORDS + 1
     schema = ", ".join(f"{k} long" for k in _KEYS)
-    suffixes = _over_words(documents, _suffixes(bitmap(pairs), groups), f"group long, {schema}, n long")
+    suffixes = _over_words(documents, _suffixes(bitmap(pairs), groups), "group long, n long, keys binary, columns binary")
     found = written(suffixes.groupBy("group").applyInArrow(_sorted(least), f"{schema}, a long"), "phrases")
 
     spelled = found.select("a", F.struct(*_KEYS).alias("id"), F.posexplode(F.filter(F.array(*_KEYS), lambda k: k != 0)).alias("at", "key"))
