@@ -39,6 +39,8 @@ PARTS_PER_SHINGLE = 0.6
 MIN_PERCENT = 80
 SKETCH_WORDS = 32
 BITMAP_BITS = 25
+# Parts that a task hands on at once.
+HELD_PARTS = 250_000
 
 _COEFFS = mix(np.arange(11, 11 + SHINGLE_WORDS, dtype=np.uint64))
 
@@ -114,22 +116,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
-    for batch in batches:
-        keys, nodes, roles = [], [], []
-        for _, grams in shingle_sets(batch.column(0)):
+    parts, held = [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], ["part", "node", "role"])
+
+    for texts in batches:
+        for _, grams in shingle_sets(texts.column(0)):
             # Copies within a task add nothing; sets too small to differ are
             # similar only if equal.
             if len(grams) < 4 or (node := fingerprint(grams)) in seen:
                 continue
             seen.add(node)
             key, role = part_keys(grams)
-            keys.append(key)
-            roles.append(role)
-            nodes.append(np.full(len(key), node, np.int64))
-        if keys:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in ([k.view(np.int64) for k in keys], nodes, roles)], ["part", "node", "role"]
-            )
+            parts.append((key.view(np.int64), np.full(len(key), node, np.int64), role))
+            held += len(key)
+            if held > HELD_PARTS:
+                yield batch()
+                parts, held = [], 0
+    if parts:
+        yield batch()
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:

@@ -9,10 +9,9 @@ more tightly. A group leaves at most about one sequence partly empty.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import unicodedata
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from stratalog.llm.staged import written
 from stratalog.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -35,10 +34,13 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # Texts with its special tokens' brackets, a sigma (whose lower case depends on
 # its neighbours) or separators that only Python takes for white space are
 # encoded as a whole.
-_WHOLE = re.compile("<\\||Σ|[\x1c-\x1f]")
-PIECE = "doc_id long, piece int, start long, length long, ids array<int>"
-# Words that a worker remembers.
-_REMEMBERED = 400_000
+_WHOLE = ("<|", "Σ", "\x1c", "\x1d", "\x1e", "\x1f")
+PIECE = "doc_id long, piece int, start long, length long, ids binary"
+# About the memory that a task spends on remembered words.
+_REMEMBERED_BYTES = 48 << 20
+_ENTRY_BYTES = 250
+# Tokens that a task hands on at once.
+_BATCH_TOKENS = 1 << 20
 
 
 class WordEncoder:
@@ -49,29 +51,33 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Words are split and lower-cased here, so they need the vocabulary alone.
+        plain = json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}
+        plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
+        self.forget()
+
+    def forget(self) -> None:
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
-
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
-        if _WHOLE.search(text):
-            return self._bytes([text])[0]
-        chunks = unicodedata.normalize("NFC", text).lower().split()
+        if any(x in text for x in _WHOLE):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.held > _REMEMBERED_BYTES:
+            self.forget()
+        chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
         new = list(set(chunks).difference(self.chunks))
         if new:
-            if len(self.chunks) > _REMEMBERED:
-                self.chunks.clear()
-                new = list(set(chunks))
-            if len(self.words) > _REMEMBERED:
-                self.words.clear()
             parts = [_WORDS.findall(c) for c in new]
             unknown = list({w for p in parts for w in p}.difference(self.words))
             if unknown:
-                self.words.update(zip(unknown, self._bytes(unknown)))
+                codes = self.plain.encode_batch_fast(unknown, add_special_tokens=False)
+                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(unknown, codes))
             word = self.words.__getitem__
             self.chunks.update((c, b"".join(map(word, p))) for c, p in zip(new, parts))
+            self.held += _ENTRY_BYTES * (len(new) + len(unknown)) + 6 * sum(map(len, new))
         return b"".join(map(self.chunks.__getitem__, chunks))
 
 
@@ -79,7 +85,7 @@ _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker's encoder, which outlives a task."""
+    """The worker's encoder; its tokenizer outlives a task, its words don't."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS[key] = WordEncoder(tokenizer_json)
@@ -87,30 +93,36 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Every document's tokens and one closing token, in pieces of sequence length."""
+    """Every document's tokens and one closing token, in pieces of sequence length.
+
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian
+    32-bit numbers) and a number ``row`` for each piece, written to the shared folder.
+    """
+
+    def batch(ids: pa.Array, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        rows, starts, tokens = zip(*pieces)
+        start = np.array(starts, np.int64)
+        columns = [pa.array(start // SEQUENCE_TOKENS, pa.int32()), pa.array(start), pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())]
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), *columns], ["doc_id", "piece", "start", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         end, step = np.array([END_TOKEN], "<u4").tobytes(), 4 * SEQUENCE_TOKENS
-        for batch in batches:
-            rows, starts, pieces = [], [], []
-            for i, text in enumerate(batch.column(1)):
+        for texts in batches:
+            pieces, held = [], 0
+            for i, text in enumerate(texts.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end
-                for at in range(0, len(ids), step):
-                    rows.append(i)
-                    starts.append(at // 4)
-                    pieces.append(ids[at : at + step])
-            start = np.array(starts, np.int64)
-            ends = np.cumsum([0, *(len(piece) // 4 for piece in pieces)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(rows, pa.int64())), pa.array((start // SEQUENCE_TOKENS).astype(np.int32)), pa.array(start), pa.array(np.diff(ends)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(pieces), "<i4"))),
-                ],
-                ["doc_id", "piece", "start", "length", "ids"],
-            )
-
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECE)
+                pieces += [(i, at // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
+                held += len(ids) // 4
+                if held > _BATCH_TOKENS:
+                    yield batch(texts.column(0), pieces)
+                    pieces, held = [], 0
+            if pieces:
+                yield batch(texts.column(0), pieces)
+        encoder.forget()
+
+    pieces = documents.select("doc_id", "text").mapInArrow(cut, PIECE)
+    return written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -160,42 +172,44 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _pack(group: pa.Table) -> pa.Table:
+def _places(group: pa.Table) -> pa.Table:
     sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
     lengths = group["length"].to_numpy()
     for k, inside in enumerate(best_two_fit(lengths, SEQUENCE_TOKENS)):
         sequence[inside] = k
         offset[inside] = np.cumsum(lengths[inside]) - lengths[inside]
     first = group["bucket"][0].as_py() << 32
-    return group.drop_columns("bucket").append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset))
+    return pa.table([group["row"], pa.array(first + sequence), pa.array(offset)], ["row", "sequence_id", "offset"])
 
 
-def pack_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Assign every piece of every document a place in a training sequence.
+def place_pieces(pieces: DataFrame) -> DataFrame:
+    """Assign every piece a place in a training sequence.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
-    before it), ``length``, ``ids`` (its tokens), ``sequence_id`` and
-    ``offset``. The ids of a sequence's pieces, joined by offset, are the
-    sequence: at most 4096 tokens without gaps. Only longer documents are cut.
-    Null and empty texts are just the closing token. Repeated rows are packed
-    each; other columns are ignored.
+    Needs ``row`` (a number of its own for each piece) and ``length`` (1 to 4096).
+    Adds ``sequence_id`` and ``offset`` in place of ``row``. Only these numbers go
+    through the packing, so tokens aren't moved for it.
     """
-    pieces = tokenized_pieces(documents, tokenizer_json).checkpoint()
-    short = pieces.where(F.col("length") < SEQUENCE_TOKENS)
+    short = pieces.where(F.col("length") < SEQUENCE_TOKENS).select("row", "length")
     groups = short.count() // GROUP_PIECES + 1
-    # Equal rows must not meet in one group, so rows are dealt by their place.
-    dealt = short.withColumn("bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    packed = dealt.groupBy("bucket").applyInArrow(_pack, f"{PIECE}, sequence_id long, offset long")
-    full = pieces.where(F.col("length") == SEQUENCE_TOKENS).select(
-        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
-    )
-    return packed.union(full)
+    dealt = short.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    places = dealt.groupBy("bucket").applyInArrow(_places, "row long, sequence_id long, offset long")
+    # A piece that fills a sequence needs no partner.
+    return pieces.join(places, "row", "left").withColumns(
+        {"sequence_id": F.coalesce("sequence_id", -1 - F.col("row")), "offset": F.coalesce("offset", F.lit(0).cast("long"))}
+    ).drop("row")
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """Checksums of token ids as little-endian 32-bit numbers."""
-    return pa.array([zlib.crc32(x.values.to_numpy().astype("<i4")) for x in ids], pa.int64())
+def pack_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Assign every piece of every document a place in a training sequence.
+
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
+    before it), ``length``, ``ids`` (its tokens as little-endian 32-bit numbers),
+    ``sequence_id`` and ``offset``. The ids of a sequence's pieces, joined by
+    offset, are the sequence: at most 4096 tokens without gaps. Only longer
+    documents are cut. Null and empty texts are just the closing token. Repeated
+    rows are packed each; other columns are ignored.
+    """
+    return place_pieces(tokenized_pieces(documents, tokenizer_json))
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -207,5 +221,5 @@ def tokenizer_file(path: str | None = None) -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Places in training sequences of all documents of a folder of tables, with
     a checksum of each piece's tokens."""
-    packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
-    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = tokenized_pieces(read_table(spark, folder, "documents"), tokenizer_file())
+    return place_pieces(pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
