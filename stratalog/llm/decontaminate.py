@@ -1,6 +1,6 @@
 """Find benchmark passages in documents, with a few edits allowed.
 
-Texts are reduced to lower-case letters and digits. An occurrence of a passage
+Texts are reduced to lower-case letters and digits of any script. An occurrence of a passage
 of m characters with at most k edits shares at least m - q + 1 - q * k of its
 q-grams with the document, all near one diagonal (place in the document minus
 place in the passage). Shared q-grams are counted in overlapping diagonal
@@ -9,6 +9,7 @@ bands; bands that reach the bound are verified by a banded alignment.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratalog.llm.hashing import text_slices
+from stratalog.llm.staged import written
 from stratalog.sources.tables import read_table
 
 # A q-gram is eight bytes, read as one integer.
@@ -26,8 +28,10 @@ Q = 8
 EDIT_SHARE = 0.08
 # Longer items are searched in pieces, so that a quoted part is found as well.
 PIECE = 100
-# Shorter items say too little to prove a leak.
-SHORTEST = 30
+# Shorter items must stand in a text without any edit.
+EDITABLE = 30
+# Items below this many letters are common phrases, whose use proves no leak.
+SHORTEST = 16
 # Items are taken in blocks of about this many bytes.
 BLOCK_BYTES = 4_000_000
 
@@ -38,6 +42,7 @@ _KEEP = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 def letters(texts: pa.Array):
     """Yield ``(first row, kept bytes, offsets)`` for runs of texts."""
     lowered = pc.utf8_lower(texts.fill_null("").cast(pa.large_string()))
+    lowered = pc.replace_substring_regex(lowered, r"[^\x00-\x7f\p{L}\p{M}\p{N}]+", "")
     for first, data, offsets in text_slices(lowered):
         keep = _KEEP[data]
         before = np.zeros(len(data) + 1, np.int64)
@@ -56,15 +61,25 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 def edits_within(piece: np.ndarray, region: np.ndarray, budget: int) -> int | None:
-    """Fewest edits that turn ``piece`` into some part of ``region``; None over budget."""
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, c in enumerate(piece, 1):
-        up = np.minimum(row[:-1] + (region != c), row[1:] + 1)
-        row = np.minimum.accumulate(np.concatenate(([i], up)) - steps) + steps
-        if row.min() > budget:
+    """Fewest edits that turn ``piece`` into a part of ``region``; None over budget.
+
+    The part may start at any of the places that ``region`` is longer than
+    ``piece``; the alignment stays within the band of these diagonals.
+    """
+    width = len(region) - len(piece) + 1
+    steps = np.arange(width)
+    row = np.zeros(width + 1, np.int64)
+    row[-1] = len(piece) + 1  # beyond the band
+    for i, c in enumerate(piece):
+        best = np.minimum(row[:-1] + (region[i : i + width] != c), row[1:] + 1)
+        row[:-1] = np.minimum.accumulate(best - steps) + steps
+        if row[:-1].min() > budget:
             return None
-    return int(row.min())
+    return int(row[:-1].min())
+
+
+def _budgets(sizes: np.ndarray) -> np.ndarray:
+    return np.where(sizes < EDITABLE, 0, sizes * EDIT_SHARE).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -115,14 +130,18 @@ class PassageIndex:
         keys, counts = np.unique(key, return_counts=True)
         sizes = np.array([len(p) for p in self.pieces])
         piece = keys % len(self.pieces)
-        budget = (sizes * EDIT_SHARE).astype(np.int64)
+        budget = _budgets(sizes)
         enough = counts >= (sizes - Q + 1 - Q * budget)[piece]
         found: dict[tuple[int, int], int] = {}
         for k, p in zip(keys[enough], piece[enough]):
             start = int(k // len(self.pieces)) * half - PIECE
             middle = min(max(start + half + sizes[p] // 2, 0), len(data) - 1)
             text = int(np.searchsorted(offsets, middle, "right")) - 1
-            region = data[max(start - budget[p], offsets[text]) : min(start + 2 * half + sizes[p] + budget[p], offsets[text + 1])]
+            # What lies outside the text matches nothing.
+            first, last = start - budget[p], start + 2 * half + sizes[p] + budget[p]
+            inside = data[max(first, offsets[text]) : min(last, offsets[text + 1])]
+            region = np.full(last - first, 256, np.int16)
+            region[max(offsets[text] - first, 0) :][: len(inside)] = inside
             edits = edits_within(self.pieces[p], region, int(budget[p]))
             if edits is not None:
                 pair = (text, int(self.piece_item[p]))
@@ -147,21 +166,20 @@ def finder(index: PassageIndex, item_type: str = "long"):
     return find
 
 
-def finders(benchmark: DataFrame) -> list:
-    """Column functions that together search all items of ``benchmark``.
+def finders(benchmark: DataFrame) -> Iterator[tuple[bool, Callable]]:
+    """Column functions that together search all items of ``benchmark``, each with
+    whether it is the only one.
 
     Items are read in blocks of bounded size, so a benchmark of any length works;
-    each block is one more pass over the documents.
+    each block is one more pass over the documents, and only one is held at a time.
     """
     kind = "long" if dict(benchmark.dtypes)["item_id"] in ("tinyint", "smallint", "int", "bigint") else "string"
     items = benchmark.where("text is not null").select(F.col("item_id").cast(kind), "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1
-    out = []
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).distinct().collect()
-        out.append(finder(PassageIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows]), kind))
-    return out
+        yield blocks == 1, finder(PassageIndex.build([r["item_id"] for r in rows], [r["text"] for r in rows]), kind)
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -170,20 +188,26 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and ``edits`` (fewest in any piece), one row
     per document row and item. Case, spaces and punctuation don't count. Null
-    and empty texts hold nothing, and items under 30 letters are not searched.
+    and empty texts hold nothing. Items of 16 to 29 letters must stand there
+    unedited, and shorter ones are not searched.
     Repeated rows are reported each; other columns are ignored.
     """
-    parts = [documents.select("doc_id", F.explode(find("text")).alias("leak")) for find in finders(benchmark)]
-    leaks = parts[0]
-    for part in parts[1:]:
-        leaks = leaks.union(part)
+    leaks = None
+    for only, find in finders(benchmark):
+        part = documents.select("doc_id", F.explode(find("text")).alias("leak"))
+        part = part if only else written(part, "leaks")
+        leaks = part if leaks is None else leaks.union(part)
     return leaks.select("doc_id", "leak.item_id", "leak.edits")
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    for find in finders(benchmark):
+    """The documents that hold no benchmark item, as ``benchmark_leaks`` finds them.
+
+    Null and empty texts stay, as do repeated rows.
+    """
+    for only, find in finders(benchmark):
         documents = documents.where(F.size(find("text")) == 0)
+        documents = documents if only else written(documents, "unleaked")
     return documents
 
 

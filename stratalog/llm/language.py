@@ -4,17 +4,18 @@ Every language has a codeword of plus and minus ones. One binary classifier per
 code bit, a logistic regression over hashed character n-grams, predicts that
 bit for a text. Decoding adds each bit's loss, weighted by how well the bit was
 learned, and takes the language with the nearest codeword; a runner-up that is
-nearly as close marks the text as ambiguous. A text that is farther from every
-codeword than labelled texts are is in none of the languages.
+nearly as close marks the text as ambiguous. A text written in letters that the
+labelled texts hardly ever put side by side is in none of their languages.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,17 @@ TRAINING_ROWS = 4000
 # Codeword losses closer than this, per bit, leave the language open.
 AMBIGUOUS_GAP = 0.05
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
 
+def _folded(text: str) -> np.ndarray:
+    return _FOLD[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
+
+
 def ngram_features(text: str) -> np.ndarray:
     """Unit vector of the hashed two- and three-byte n-grams of a whole text."""
-    b = _FOLD[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
+    b = _folded(text)
     two = b[:-1] * np.uint32(257) + b[1:]
     three = two[:-1] * np.uint32(263) + b[2:] + np.uint32(1 << 25)
     spread = np.uint32(2654435761)
@@ -43,6 +48,12 @@ def ngram_features(text: str) -> np.ndarray:
     return x / np.linalg.norm(x)
 
 
+def byte_pairs(text: str) -> np.ndarray:
+    """How often each two bytes stand side by side in a text, as a sparse pair of places and counts."""
+    b = _folded(text)
+    return np.stack(np.unique(b[:-1] * np.uint32(256) + b[1:], return_counts=True)).astype(np.uint32)
+
+
 def codewords(languages: int) -> np.ndarray:
     """One row of plus and minus ones per language.
 
@@ -69,56 +80,64 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     bit_weights: np.ndarray
-    # Texts whose mean loss per bit is above this are in no language.
-    limit: float = np.inf
+    # The pairs of bytes in labelled texts, and the share of them that a text needs.
+    known: np.ndarray
+    least_known: float
 
-    def decode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the nearest codeword, its share of the total likelihood, ambiguity, and mean loss per bit."""
+    def decode(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the nearest codeword, its share of the total likelihood, and ambiguity."""
         margins = np.clip(features @ self.weights[:-1] + self.weights[-1], -30, 30)
         losses = np.log1p(np.exp(-margins[:, None, :] * self.code[None])) @ self.bit_weights
         likely = np.exp(losses.min(1, keepdims=True) - losses)
-        best = losses.argmin(1)
         ordered = np.sort(losses, 1)
-        close = ordered[:, 1] - ordered[:, 0] < AMBIGUOUS_GAP * self.bit_weights.sum() if losses.shape[1] > 1 else np.zeros(len(best), bool)
-        return best, 1 / likely.sum(1), close, ordered[:, 0] / max(self.bit_weights.sum(), 1e-9)
+        close = ordered[:, 1] - ordered[:, 0] < AMBIGUOUS_GAP * self.bit_weights.sum() if losses.shape[1] > 1 else np.zeros(len(losses), bool)
+        return losses.argmin(1), 1 / likely.sum(1), close
+
+    def foreign(self, text: str) -> bool:
+        """Whether a text is in none of the languages."""
+        return known_share(byte_pairs(text), self.known) < self.least_known
+
 
+def known_share(pairs: np.ndarray, known: np.ndarray) -> float:
+    return float((pairs[1] * known[pairs[0]]).sum() / pairs[1].sum())
 
-def fit(texts: list[str], labels: list[str], steps: int = 300) -> LanguageModel:
-    """Fit one logistic regression per code bit by gradient descent with momentum."""
+
+def least_known_share(pairs: list[np.ndarray]) -> float:
+    """Half the share of known pairs that every labelled text has when it is
+    compared with the other half of the labelled texts."""
+    least = 1.0
+    for part in (0, 1):
+        known = np.zeros(1 << 16, bool)
+        for p in pairs[part::2]:
+            known[p[0]] = True
+        least = min([least, *(known_share(p, known) for p in pairs[1 - part :: 2])])
+    return least / 2
+
+
+def fit(features: np.ndarray, labels: list[str], pairs: list[np.ndarray], steps: int = 300) -> LanguageModel:
+    """Fit one logistic regression per code bit by gradient descent with momentum.
+
+    Takes the n-gram features, the language and the byte pairs of each labelled text.
+    """
     languages = sorted(set(labels))
     code = codewords(len(languages))
-    x = np.ones((len(texts), BUCKETS + 1), np.float32)
-    for i, text in enumerate(texts):
-        x[i, :-1] = ngram_features(text)
+    x = np.ones((len(labels), BUCKETS + 1), np.float32)
+    x[:, :-1] = features
     index = np.array([languages.index(y) for y in labels], np.int64)
     target = code[index]
     # Every language counts the same, however many rows it has.
-    share = (1 / np.bincount(index)[index] / max(len(languages), 1)).astype(np.float32)[:, None] if len(texts) else np.zeros((0, 1), np.float32)
+    share = (1 / np.bincount(index)[index] / max(len(languages), 1)).astype(np.float32)[:, None] if len(labels) else np.zeros((0, 1), np.float32)
     w = np.zeros((BUCKETS + 1, code.shape[1]), np.float32)
     speed = np.zeros_like(w)
     for _ in range(steps if code.shape[1] else 0):
         pull = share * target / (1 + np.exp(np.clip(target * (x @ w), -30, 30)))
         speed = 0.9 * speed + x.T @ pull - 1e-5 * w
         w += 4 * speed
-    right = ((x @ w * target > 0) * share).sum(0) if len(texts) else np.zeros(0)
-    return LanguageModel(languages, code, w, np.clip(2 * right - 1, 0.05, 1).astype(np.float32))
-
-
-def farthest_allowed(texts: list[str], labels: list[str]) -> float:
-    """A limit for the mean loss per bit that keeps every labelled text.
-
-    Each half of the texts is judged by a model of the other half. The limit is
-    half-way from the largest loss to that of a guess.
-    """
-    largest = 0.0
-    for part in (0, 1):
-        model = fit(texts[part::2], labels[part::2])
-        others = texts[1 - part :: 2]
-        if not model.languages or not others:
-            return np.inf
-        for at in range(0, len(others), 256):
-            largest = max(largest, float(model.decode(np.array([ngram_features(t) for t in others[at : at + 256]]))[3].max()))
-    return max(largest, (largest + np.log(2)) / 2)
+    right = ((x @ w * target > 0) * share).sum(0) if len(labels) else np.zeros(0)
+    known = np.zeros(1 << 16, bool)
+    for p in pairs:
+        known[p[0]] = True
+    return LanguageModel(languages, code, w, np.clip(2 * right - 1, 0.05, 1).astype(np.float32), known, least_known_share(pairs))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -126,6 +145,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(2).to_pylist()
+        features = pa.array([ngram_features(t).astype(np.float16).tobytes() for t in texts], pa.binary())
+        pairs = pa.array([byte_pairs(t).tobytes() for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.string()), batch.column(1), features, pairs], ["doc_id", "lang", "features", "pairs"])
+
+
 def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit a model on labelled rows outside the held-out quarter.
 
@@ -135,15 +162,16 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
     rows = documents.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return fit([], [])
+        return fit(np.zeros((0, BUCKETS)), [], [])
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
     limit = F.lit(0)
     for lang, n in counts.items():
         limit = F.when(F.col("lang") == lang, min(1_000_000, int(1_000_000 * training_rows / len(counts) / n) + 1)).otherwise(limit)
-    sample = rows.where(place < limit).select("doc_id", "text", "lang").collect()
-    sample.sort(key=lambda r: (r["doc_id"], r["text"]))
-    texts, labels = [r["text"] for r in sample], [r["lang"] for r in sample]
-    return replace(fit(texts, labels), limit=farthest_allowed(texts, labels))
+    # Tasks read the texts; only numbers of bounded size come to the driver.
+    sample = rows.where(place < limit).select("doc_id", "lang", "text").mapInArrow(_summaries, "doc_id string, lang string, features binary, pairs binary").collect()
+    sample.sort(key=lambda r: (r["doc_id"], r["features"]))
+    features = np.array([np.frombuffer(r["features"], np.float16) for r in sample], np.float32).reshape(-1, BUCKETS)
+    return fit(features, [r["lang"] for r in sample], [np.frombuffer(r["pairs"], np.uint32).reshape(2, -1) for r in sample])
 
 
 def predictor(model: LanguageModel):
@@ -156,10 +184,8 @@ def predictor(model: LanguageModel):
         known = [i for i, t in enumerate(texts) if model.languages and t.is_valid and _LETTER.search(t.as_py())]
         for first in range(0, len(known), 256):
             rows = known[first : first + 256]
-            best, score, close, loss = model.decode(np.array([ngram_features(texts[i].as_py()) for i in rows]))
-            near = loss <= model.limit
-            names[rows] = [model.languages[b] if n else UNDETERMINED for b, n in zip(best, near)]
-            scores[rows], unsure[rows] = np.where(near, score, 0), close & near
+            best, scores[rows], unsure[rows] = model.decode(np.array([ngram_features(texts[i].as_py()) for i in rows]))
+            names[rows] = [model.languages[b] for b in best]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(unsure)], ["lang_pred", "score", "ambiguous"])
 
     return predict
@@ -169,22 +195,30 @@ def identify(documents: DataFrame) -> DataFrame:
     """Predict the language of every document.
 
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` (0 to 1) and
-    ``ambiguous``, one row per input row. Texts that are null, have no letter
-    or are far from every language are ``und`` with score 0, as is everything when no row has a label. Rows
-    without a doc_id are not held out. Other columns are ignored.
+    ``ambiguous``, one row per input row. Every text with letters gets one of the
+    labelled languages. Texts that are null or have no letter are ``und`` with
+    score 0, as is everything when no row has a label. Rows without a doc_id are
+    not held out. Other columns are ignored.
     """
     found = predictor(train(documents))("text")
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents that have a language: rows go whose text is null, has no
-    letters or is far from every language. An ambiguous text still is in one of
-    its languages and stays. Without labels all texts with letters stay."""
+    """The documents that are in one of the labelled languages.
+
+    Rows go whose text is null, has no letters or is in none of the languages,
+    such as text in another script. Without labels all texts with letters stay.
+    """
     model = train(documents)
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(predictor(model)("text")["lang_pred"] != UNDETERMINED)
+
+    @F.arrow_udf("boolean")
+    def stays(texts: pa.Array) -> pa.Array:
+        return pa.array([t.is_valid and bool(_LETTER.search(t.as_py())) and not model.foreign(t.as_py()) for t in texts])
+
+    return documents.where(stays("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
