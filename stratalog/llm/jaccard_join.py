@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from stratalog.llm.graph import components, tree_roots
 from stratalog.llm.hashing import mix, text_slices, word_hashes
+from stratalog.llm.staged import small_batches
 from stratalog.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -206,6 +207,11 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     and link with nothing. Rows without a doc_id take part, but never name a
     group. Repeated rows are copies of each other. Other columns are ignored.
     """
+    with small_batches(documents.sparkSession):
+        return _components(documents)
+
+
+def _components(documents: DataFrame) -> DataFrame:
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signatures = docs.mapInArrow(_signatures, "doc_id long, n_shingles long, node long, text_hash long").checkpoint()
 

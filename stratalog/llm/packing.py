@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratalog.llm.staged import written
+from stratalog.llm.staged import small_batches, written
 from stratalog.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -36,13 +37,34 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # encoded as a whole.
 _WHOLE = ("<|", "Σ", "\x1c", "\x1d", "\x1e", "\x1f")
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-# About the memory that a task spends on remembered words.
-_REMEMBERED_BYTES = 48 << 20
-_ENTRY_BYTES = 250
+# About the memory for remembered words; there are two such tables, each with a
+# predecessor.
+_REMEMBERED_BYTES = 32 << 20
+_ENTRY_BYTES = 200
 # Tokens that a task hands on at once.
 _BATCH_TOKENS = 1 << 20
 
 
+class _Remembered:
+    """Token ids by text. When they take up their share of memory, only those asked
+    for since the last time are kept."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]]):
+        self.make, self.now, self.old, self.held = make, {}, {}, 0
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        new = set(texts).difference(self.now)
+        if new:
+            if self.held > _REMEMBERED_BYTES:
+                self.now, self.old, self.held, new = {}, self.now, 0, set(texts)
+            found = {t: self.old[t] for t in new.intersection(self.old)}
+            rest = list(new.difference(found))
+            found.update(zip(rest, self.make(rest)))
+            self.held += _ENTRY_BYTES * len(found) + 5 * sum(map(len, found))
+            self.now.update(found)
+        return map(self.now.__getitem__, texts)
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit token ids, remembering words."""
 
@@ -55,37 +77,28 @@ class WordEncoder:
         plain = json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}
         plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
         self.plain = Tokenizer.from_str(json.dumps(plain))
-        self.forget()
+        self.words, self.chunks = _Remembered(self._words), _Remembered(self._chunks)
+
+    def _words(self, words: list[str]) -> Iterable[bytes]:
+        return (np.array(e.ids, "<u4").tobytes() for e in self.plain.encode_batch_fast(words, add_special_tokens=False))
 
-    def forget(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-        self.held = 0
+    def _chunks(self, chunks: list[str]) -> Iterable[bytes]:
+        parts = [_WORDS.findall(c) for c in chunks]
+        codes = self.words.of([w for p in parts for w in p])
+        return [b"".join(islice(codes, len(p))) for p in parts]
 
     def encode(self, text: str) -> bytes:
         if any(x in text for x in _WHOLE):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if self.held > _REMEMBERED_BYTES:
-            self.forget()
         chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
-        new = list(set(chunks).difference(self.chunks))
-        if new:
-            parts = [_WORDS.findall(c) for c in new]
-            unknown = list({w for p in parts for w in p}.difference(self.words))
-            if unknown:
-                codes = self.plain.encode_batch_fast(unknown, add_special_tokens=False)
-                self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(unknown, codes))
-            word = self.words.__getitem__
-            self.chunks.update((c, b"".join(map(word, p))) for c, p in zip(new, parts))
-            self.held += _ENTRY_BYTES * (len(new) + len(unknown)) + 6 * sum(map(len, new))
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        return b"".join(self.chunks.of(chunks))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker's encoder; its tokenizer outlives a task, its words don't."""
+    """The worker's encoder, which outlives a task."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS[key] = WordEncoder(tokenizer_json)
@@ -119,10 +132,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
                     pieces, held = [], 0
             if pieces:
                 yield batch(texts.column(0), pieces)
-        encoder.forget()
 
     pieces = documents.select("doc_id", "text").mapInArrow(cut, PIECE)
-    return written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    with small_batches(documents.sparkSession):
+        return written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
