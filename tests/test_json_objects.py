@@ -23,6 +23,16 @@ ENVELOPES = [
     ("{'raw': 'a'}", "{'raw': 'a'}", None),
     ('{"raw": "caf\\u00e9 \\"q\\""}', 'café "q"', "raw"),
     ("{}", "{}", None),
+    ('{"raw": 5, "x": {"raw": 8}}', "5", "raw"),
+    ('{"x": {"raw": 8}, "raw": 5 }', "5", "raw"),
+    ('{"x": [{"raw": 8}], "raw": "s"}', "s", "raw"),
+    ('{"x": "\\"raw\\": 7", "raw":\t[1, {"raw": "}"}]\t, "y": 1}', '[1, {"raw": "}"}]', "raw"),
+    ('{"r\\u0061w": 1.50, "message": "m"}', "1.50", "raw"),
+    ('{"raw": 1e400}', "1e400", "raw"),
+    ('{"raw": 1, "raw": {"raw": 2}, "message": "raw"}', '{"raw": 2}', "raw"),
+    ('{"raw": {"raw": ""}, "raw": 0, "message": {"a": "b,c"}}', '{"a": "b,c"}', "message"),
+    ('{"message": 12, "extra": [{"message": 99}]}', "12", "message"),
+    ('{"raw":"0","x":{"raw":0}}', "0", "raw"),
     ('[{"raw":"a"}]', '[{"raw":"a"}]', None),
 ]
 
