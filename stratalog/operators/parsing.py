@@ -54,7 +54,7 @@ class ModelParser(Parser):
 
     def __init__(self, source: ReplySource, name: str | None = None) -> None:
         self.source = source
-        self.name = name or f"llm-{source.model}"
+        self.name = name or f"dspy-{source.model}"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return model_fields(self.source.replies(rows).where(F.col("reply").isNotNull())).select(

@@ -19,20 +19,31 @@ def table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def json_text(v):
-    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+def py_object(text):
+    """The values of a JSON object by key, each with its text: a string decoded,
+    anything else as written. None if the text isn't exactly one object."""
+    try:
+        if not text.startswith("{") or not isinstance(json.loads(text), dict):
+            return None
+    except ValueError:
+        return None
+    space = re.compile(r"[ \t\n\r]*")
+    skip = lambda i: space.match(text, i).end()
+    found, i = {}, skip(1)
+    while text[i] != "}":
+        key, i = json.decoder.scanstring(text, i + 1)
+        start = skip(skip(i) + 1)
+        value, i = json.JSONDecoder().raw_decode(text, start)
+        found[key] = (value, value if isinstance(value, str) else text[start:i])
+        i = skip(i)
+        i = skip(i + 1) if text[i] == "," else i
+    return found
 
 
 def py_unwrap(text):
-    if text.startswith("{"):
-        try:
-            obj = json.loads(text)
-        except ValueError:
-            return text, None
-        if isinstance(obj, dict):
-            for k in KEYS:
-                if obj.get(k):
-                    return json_text(obj[k]), k
+    for k, (value, spelled) in ((k, v) for k in KEYS if (v := (py_object(text) or {}).get(k))):
+        if value:
+            return spelled, k
     return text, None
 
 
@@ -48,30 +59,13 @@ def py_lines(folder):
     return out
 
 
-def same(a, b):
-    """Equal, or both JSON texts of the same non-string value (``1.0`` vs ``1``)."""
-    if a == b:
-        return True
-    if not (isinstance(a, str) and isinstance(b, str)):
-        return False
-    try:
-        x, y = json.loads(a), json.loads(b)
-    except ValueError:
-        return False
-    return not isinstance(x, str) and x == y
-
-
-def same_rows(a, b):
-    return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_unwrap_envelopes(spark, scale):
     folder = data_dir(scale)
     want = {k: py_unwrap(t) for k, t in py_lines(folder).items()}
     got = {(r.path, r.line_no): (r.record, r.unwrapped_by) for r in landing.unwrap_envelopes(spark, folder).collect()}
     assert got.keys() == want.keys()
-    bad = [k for k in want if not same_rows(got[k], want[k])]
+    bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(want[k], got[k]) for k in bad[:5]]
 
 
@@ -111,14 +105,11 @@ def py_decode(reply):
     if reply is None:
         return (False, None, None, None, None)
     text = FENCE.sub("", reply).strip(WS)
-    try:
-        obj = json.loads(text)
-    except ValueError:
-        return (False, None, None, None, None)
-    if not isinstance(obj, dict) or not text.startswith("{"):
+    found = py_object(text)
+    if found is None:
         return (False, None, None, None, None)
-    vals = [obj.get(k) for k in ("timestamp", "level", "service", "message")]
-    return (True, *[None if v is None else json_text(v) for v in vals])
+    values = [found.get(k, (None, None)) for k in ("timestamp", "level", "service", "message")]
+    return (True, *[None if value is None else spelled for value, spelled in values])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -128,7 +119,7 @@ def test_decode_and_normalize_replies(spark, scale):
     want = {r["request_id"]: py_decode(r["reply"]) for r in rows}
     got = {r.request_id: tuple(r)[1:] for r in replies.decode_model_replies(spark, folder).collect()}
     assert got.keys() == want.keys()
-    bad = [k for k in want if not same_rows(got[k], want[k])]
+    bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(want[k], got[k]) for k in bad[:5]]
     norm = {r.request_id: tuple(r)[2:] for r in replies.normalize_model_fields(spark, folder).collect()}
     for r in rows:
@@ -139,7 +130,7 @@ def test_decode_and_normalize_replies(spark, scale):
         fallback = r["raw_text"].strip(WS)
         exp = (ts, (lvl or "UNKNOWN").upper(), svc or "unknown", msg or fallback) if ok else (
             None, "UNKNOWN", "unknown", fallback)
-        assert same_rows(norm[r["request_id"]], exp), (r, norm[r["request_id"]], exp)
+        assert norm[r["request_id"]] == exp, (r, norm[r["request_id"]], exp)
 
 
 def test_trace_components(spark):
@@ -255,7 +246,7 @@ def test_parser_agreement(spark, scale):
         w = want[r["model"]]
         w[0] += 1
         for i in range(4):
-            w[i + 1] += same(rx[i], model[i]) or (rx[i] is None and model[i] is None)
+            w[i + 1] += rx[i] == model[i]
     got = {r.model: list(r)[1:] for r in replies.parser_agreement_by_field(spark, folder).collect()}
     assert got == dict(want)
 

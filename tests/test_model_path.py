@@ -49,7 +49,7 @@ def test_client_parser_runs_once_per_pending_row(spark, scratch_dir):
     rows = {r.id: r for r in wh.silver().collect()}
     assert (rows[1].level, rows[1].service, rows[1].message) == ("WARN", "stub", "[T] INFO (A): ONE")
     assert sorted(rows) == [1, 3]
-    assert {r.parsed_by for r in rows.values()} == {"llm-stub-model"}
+    assert {r.parsed_by for r in rows.values()} == {"dspy-stub-model"}
     # The failed row is still pending: the next run asks for it alone.
     assert run_pipeline(wh, parser).count == 0
     assert calls(calls_dir) == 4
