@@ -27,7 +27,11 @@ DIMENSIONS, BITS = 6, 7
 # A query sees its own block and REACH on either side, which is about a third of
 # an ordering: vectors without clusters need that for a recall above 0.9.
 BLOCKS, REACH = 16, 2
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 50_000
+# Tables up to this size are one block, so every pair is compared.
+WHOLE_ROWS = 4096
+# Scores that a task holds at once.
+HELD_SCORES = 4_000_000
 
 
 def hilbert_place(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -84,9 +88,10 @@ def _places(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` largest inner products of each query, ties to the smaller id."""
     found = []
-    for at in range(0, len(queries), 256):
-        rough = queries[at : at + 256] @ vectors.T
-        rough[query_ids[at : at + 256, None] == ids[None]] = -np.inf
+    step = max(HELD_SCORES // max(len(vectors), 1), 1)
+    for at in range(0, len(queries), step):
+        rough = queries[at : at + step] @ vectors.T
+        rough[query_ids[at : at + step, None] == ids[None]] = -np.inf
         least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(rough), -np.inf)
         for i, row in enumerate(rough):
             near = np.flatnonzero((row >= least[i] - 1e-9 * (1 + abs(least[i]))) & (row > -np.inf) if np.isfinite(least[i]) else row > -np.inf)
@@ -106,7 +111,8 @@ def nearest_neighbours(embeddings: DataFrame, query_step: int = QUERY_STEP, k: i
     without a vec_id, and vectors that are null, empty or zero or hold null or
     non-finite components, take no part; nor do vectors of another length than
     the most common one. Of repeated ids one row counts. Other columns are
-    ignored.
+    ignored. Tables of up to 4096 rows are compared as a whole, so the result is
+    exact there.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = embeddings.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
@@ -124,14 +130,16 @@ def nearest_neighbours(embeddings: DataFrame, query_step: int = QUERY_STEP, k: i
                 yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(places[:, c]) for c in range(CURVES))], ["vec_id", "embedding", *(f"c{c}" for c in range(CURVES))])
 
     placed = valid.mapInArrow(place, "vec_id long, embedding array<double>, " + ", ".join(f"c{c} double" for c in range(CURVES))).checkpoint()
-    blocks = max(BLOCKS, -(-sizes["count"] // BLOCK_ROWS))
+    whole = sizes["count"] <= WHOLE_ROWS
+    blocks = 1 if whole else max(BLOCKS, -(-sizes["count"] // BLOCK_ROWS))
     reach = -(-blocks * REACH // BLOCKS)
-    cuts = placed.select(*(F.percentile_approx(f"c{c}", [i / blocks for i in range(1, blocks)], 10 * blocks) for c in range(CURVES))).first()
+    curves = 1 if whole else CURVES
+    cuts = placed.select(*(F.percentile_approx(f"c{c}", [i / blocks for i in range(1, blocks)], 10 * blocks) for c in range(curves))).first() if blocks > 1 else [[]]
 
     def block(c: int):
-        return F.size(F.filter(F.array(*map(F.lit, cuts[c])), lambda cut: F.col(f"c{c}") > cut))
+        return F.size(F.filter(F.array(*map(F.lit, cuts[c])).cast("array<double>"), lambda cut: F.col(f"c{c}") > cut))
 
-    orders = placed.select("vec_id", "embedding", F.explode(F.array(*(F.struct(F.lit(c).alias("curve"), block(c).alias("block")) for c in range(CURVES)))).alias("o"))
+    orders = placed.select("vec_id", "embedding", F.explode(F.array(*(F.struct(F.lit(c).alias("curve"), block(c).alias("block")) for c in range(curves)))).alias("o"))
     orders = orders.select("o.curve", "o.block", "vec_id", "embedding")
     # Near the ends of a curve the window moves inwards and keeps its width.
     first = F.greatest(F.least(F.col("block") - reach, F.lit(blocks - 2 * reach - 1)), F.lit(0))
