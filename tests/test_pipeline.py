@@ -1,12 +1,13 @@
 """End-to-end scenarios of ingest and incremental parse runs on small made-up logs."""
 
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratalog.operators.parsing import Parser, RegexParser, RowFunctionParser, get_parser
-from stratalog.plans.jobs import ingest_records, run_pipeline
+from stratalog.plans.jobs import backlog, ingest_records, run_pipeline
 from stratalog.sources.tables import Warehouse, first_rows
 
 # Log lines made up for the test.
@@ -47,28 +48,39 @@ def test_ingest_then_run(spark, wh):
     assert len({r.parsed_at for r in rows.values()}) == 1
 
 
-def test_run_is_idempotent(spark, wh):
-    ingest(spark, wh, RAW_LOGS)
-    assert run_pipeline(wh).count == 3
-    assert run_pipeline(wh).count == 0
-    assert wh.silver().count() == 3
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_order_of_ingests_and_runs_parses_each_id_once(spark, wh, seed):
+    rng = random.Random(seed)
+    held, parsed = 0, set()
+    for step in range(7):
+        if rng.random() < 0.5:
+            size = rng.randrange(4)
+            assert ingest(spark, wh, [f"tide {step} {i}" for i in range(size)]) == size
+            held += size
+        else:
+            before = {r.id for r in wh.silver().collect()}
+            assert before == parsed
+            assert run_pipeline(wh).count == held - len(before)
+            parsed = set(range(1, held + 1))
+    run_pipeline(wh)
+    assert sorted(r.id for r in wh.silver().collect()) == list(range(1, held + 1))
 
 
-def test_incremental_runs_parse_only_new_rows(spark, wh):
-    ingest(spark, wh, RAW_LOGS[:1])
-    assert run_pipeline(wh).count == 1
-    ingest(spark, wh, RAW_LOGS[1:])
-    assert run_pipeline(wh).count == 2
-    assert wh.silver().count() == 3
-
-
-def test_default_parser_is_regex():
-    assert isinstance(get_parser(), RegexParser)
-    assert isinstance(get_parser("regex"), RegexParser)
-    with pytest.raises(ValueError):
-        get_parser("nope")
-    with pytest.raises(ValueError):
-        get_parser("llm")
+def test_parsers_by_name():
+    assert {get_parser(name).name for name in (None, "regex")} == {"regex"}
+    for name in ("nope", "llm"):  # unknown, and one that needs a source of replies
+        with pytest.raises(ValueError):
+            get_parser(name)
+
+
+def test_runs_move_no_texts_but_pending_ones(spark, wh):
+    ingest(spark, wh, [f"line {i}" for i in range(50)])
+    run_pipeline(wh)
+    assert backlog(wh) is None
+    ingest(spark, wh, ["a new line"])
+    rows = backlog(wh)
+    assert [tuple(r) for r in rows.collect()] == [(51, "a new line")]
+    assert "GreaterThanOrEqual(id,51)" in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_empty_ingest_and_empty_run(spark, wh):
