@@ -292,6 +292,7 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     can't name a group; they stay, once per text.
     """
     groups = near_duplicate_components(documents.where("doc_id is not null"))
-    keep = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(keep, "doc_id", "left_semi")
-    return named.union(documents.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
+    # The dropped ids are few, so texts can stay where they are.
+    left = documents.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = documents.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    return (left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])).select(documents.columns)

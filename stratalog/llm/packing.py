@@ -57,7 +57,7 @@ class _Remembered:
         if new:
             if self.held > _REMEMBERED_BYTES:
                 self.now, self.old, self.held, new = {}, self.now, 0, set(texts)
-            found = {t: self.old[t] for t in new.intersection(self.old)}
+            found = {t: self.old[t] for t in new if t in self.old}
             rest = list(new.difference(found))
             found.update(zip(rest, self.make(rest)))
             self.held += _ENTRY_BYTES * len(found) + 5 * sum(map(len, found))
