@@ -306,7 +306,7 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, top: int = TOP)
     free = F.col("around").isNull() | (100 * _exact(F.col("around")) < COVERED_PERCENT * _exact(F.col("a")))
     left = scored.join(inner, ["lang", "phrase"], "left").where(free).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     ranked = left.selectExpr("*", "row_number() over (partition by lang order by score desc, a desc, phrase) as rank").where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("int"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
