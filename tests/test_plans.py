@@ -30,7 +30,8 @@ def test_level_counts_read_two_columns(spark):
 
 def test_pending_rows_read_ids_and_text(spark):
     df = reconcile.pending_bronze_rows(spark, data_dir("sf0.01"))
-    assert sorted(read_schemas(df)) == ["struct<id:bigint,raw_text:string>", "struct<id:bigint>"]
+    # The ids of both tables are compared first; texts are read for the pending ones.
+    assert sorted(read_schemas(df)) == ["struct<id:bigint,raw_text:string>", "struct<id:bigint>", "struct<id:bigint>"]
 
 
 NATIVE = [
