@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -45,6 +46,10 @@ _ENTRY_BYTES = 200
 _BATCH_TOKENS = 1 << 20
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Remembered:
     """Token ids by text. When they take up their share of memory, only those asked
     for since the last time are kept."""
@@ -80,16 +85,17 @@ class WordEncoder:
         self.words, self.chunks = _Remembered(self._words), _Remembered(self._chunks)
 
     def _words(self, words: list[str]) -> Iterable[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in self.plain.encode_batch_fast(words, add_special_tokens=False))
+        return (_packed(e.ids) for e in self.plain.encode_batch_fast(words, add_special_tokens=False))
 
     def _chunks(self, chunks: list[str]) -> Iterable[bytes]:
-        parts = [_WORDS.findall(c) for c in chunks]
+        # Most chunks are one word of letters, which the pattern need not look at.
+        parts = [[c] if c.isalpha() else _WORDS.findall(c) for c in chunks]
         codes = self.words.of([w for p in parts for w in p])
         return [b"".join(islice(codes, len(p))) for p in parts]
 
     def encode(self, text: str) -> bytes:
         if any(x in text for x in _WHOLE):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
         return b"".join(self.chunks.of(chunks))
 
