@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -46,10 +45,6 @@ _ENTRY_BYTES = 200
 _BATCH_TOKENS = 1 << 20
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class _Remembered:
     """Token ids by text. When they take up their share of memory, only those asked
     for since the last time are kept."""
@@ -80,12 +75,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         # Words are split and lower-cased here, so they need the vocabulary alone.
         plain = json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}
-        plain["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
+        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
+        spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [spaces, bytewise]}
         self.plain = Tokenizer.from_str(json.dumps(plain))
+        vocabulary, mark = plain["model"]["vocab"], plain["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
         self.words, self.chunks = _Remembered(self._words), _Remembered(self._chunks)
 
     def _words(self, words: list[str]) -> Iterable[bytes]:
-        return (_packed(e.ids) for e in self.plain.encode_batch_fast(words, add_special_tokens=False))
+        """Encodes all words as one text; the last token of each carries the mark of a word's end."""
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(stops) != len(words):
+            raise ValueError("the tokenizer doesn't mark the ends of words")
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
     def _chunks(self, chunks: list[str]) -> Iterable[bytes]:
         # Most chunks are one word of letters, which the pattern need not look at.
@@ -95,7 +101,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         if any(x in text for x in _WHOLE):
-            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
         return b"".join(self.chunks.of(chunks))
 
