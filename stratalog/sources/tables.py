@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratalog.operators.id_blocks import IdBlocks
 from stratalog.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from stratalog.sources import files
 
@@ -75,7 +76,26 @@ class Warehouse:
     def appended_files(self, table: str) -> str:
         """Pattern of the folders in which streams find every row ever appended,
         once each, however often the table was replaced."""
-        return f"{self.path(table)}{{,.v*}}"
+        return f"{self.path(table)}{{,.v*}}{{,/batch-*}}"
+
+    @property
+    def id_blocks(self) -> IdBlocks:
+        """Bronze ids for ingests that run at the same time."""
+        return IdBlocks(self.spark, f"{self.path(BRONZE_TABLE)}.ids")
+
+    def append_batch(self, table: str, rows: DataFrame, schema: StructType) -> int:
+        """Append rows while others append too; return the count.
+
+        Spark's appends to one folder share a working folder, which the first to
+        finish removes. So the rows are written to a folder of their own, and one
+        rename makes all of them part of the table.
+        """
+        name = uuid.uuid4().hex[:12]
+        staging = f"{self.path(table)}.next-{name}"
+        n = append(rows, staging, schema)
+        if n:
+            files.rename(self.spark, staging, f"{self.folder(table)}/batch-{name}")
+        return n
 
     def replace(self, table: str, rows: DataFrame, schema: StructType, expected: int | None = None) -> Replaced:
         """Make ``rows`` the table's content in one step.
