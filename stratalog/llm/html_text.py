@@ -5,14 +5,15 @@ as many to its grandparent. Points are discounted by the share of the text that
 is links. The container with most points is kept, with its siblings that read
 like text.
 
-Forms and containers with names such as "sidebar" are left out, unless hardly
-any prose stands outside them: then they wrap the article.
+Forms, articles within articles and containers with names such as "sidebar" are
+left out, unless hardly any prose stands outside them: then they wrap the article.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,10 +33,14 @@ HEAD = set("base link meta noscript script style template title".split())
 # A form or clutter-named container counts as a wrapper if it holds this many
 # times the prose outside.
 WRAPPER = 4
+# Share of prose, against what is kept so far, that makes more of the page part of the article.
+PART = 0.3
+# A neighbouring article with links and less than this share of the main one's prose is a teaser.
+TEASER = 0.2
 # Names that pages give to everything but the article.
 CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
-    r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"popup|promo\w*|reactions|related|replies|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 # Open elements that a start tag closes.
@@ -56,18 +61,26 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.open: Counter[str] = Counter()
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.open[t] for t in tags):
+            return
         node = self.at
         while node.parent and node.tag not in tags and node.tag not in within:
             node = node.parent
         if node.parent and node.tag in tags:
-            self.at = node.parent
+            while self.at is not node.parent:
+                self._leave()
+
+    def _leave(self) -> None:
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent
 
     def _leave_head(self) -> None:
         """Content ends a head that its author left open."""
         if self.at.tag == "head":
-            self.at = self.at.parent
+            self._leave()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in HEAD:
@@ -80,14 +93,17 @@ class _Tree(HTMLParser):
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
         named = dict(attrs)
-        inside_article = tag == "header" and any(n.tag == "article" for n in _upwards(self.at))
+        inside_article = tag == "header" and self.open["article"] > 0
         hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style") or "") or named.get("aria-hidden") == "true"
         label = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         clutter = tag not in ("html", "body", "article", "main") and CLUTTER.search(label)
         drop = tag in DROPPED or bool(hidden) or (tag == "header" and not inside_article)
-        node = Node(tag, self.at, drop, not drop and (tag == "form" or bool(clutter)))
+        # An article within an article is a reader's comment or points to another page.
+        nested = tag == "article" and self.open["article"] > 0
+        node = Node(tag, self.at, drop, not drop and (tag == "form" or bool(clutter) or nested))
         self.at.children.append(node)
         self.at = node
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,7 +111,7 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.at.children.append(" ")
-        elif any(n.tag == tag for n in _upwards(self.at)):
+        else:
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
@@ -201,14 +217,41 @@ def main_text(html: str) -> str:
     for node in _upwards(best):
         if node.tag in ("article", "main"):
             best = node
+    if best.tag not in ("article", "main"):
+        best = _whole(best, sizes)
     kept = [best]
     if best.parent and best.tag not in ("body", "html", "article", "main"):
-        kept = [n for n in best.parent.children if n is best or isinstance(n, Node) and not n.dropped and sizes[id(n)][0] and prose(n) > 0.5]
+        for n in best.parent.children:
+            if isinstance(n, Node) and n is not best and not (sizes.get(id(n), (0, 0))[0] and prose(n) > 0.5):
+                n.dropped = True
+        # Text that stands in the parent itself belongs to the article too.
+        kept = [best.parent]
     elif best.parent:
-        kept = [n for n in best.parent.children if n is best or isinstance(n, Node) and n.tag == best.tag and not n.dropped]
+        # Short neighbours with links are teasers of other articles.
+        least = (sizes[id(best)][0] - sizes[id(best)][1]) * TEASER
+        kept = [
+            n for n in best.parent.children
+            if n is best or isinstance(n, Node) and n.tag == best.tag and not n.dropped and not (sizes[id(n)][1] and sizes[id(n)][0] < least)
+        ]
     return "\n".join(block for node in kept for block in _blocks(node))
 
 
+def _whole(best: Node, sizes: dict[int, tuple[int, int]]) -> Node:
+    """The part of an article, or what holds all its parts.
+
+    An ancestor replaces the best container if a good share of its prose stands
+    outside, beyond the container's own siblings.
+    """
+    plain = lambda n: sizes[id(n)][0] - sizes[id(n)][1]
+    whole = best
+    for node in _upwards(best.parent):
+        if node.tag in ("body", "html"):
+            break
+        if node.parent and node.parent.tag not in ("html",) and plain(node.parent) > (1 + PART) * plain(node):
+            whole = node
+    return whole
+
+
 def _inline(block: Node) -> str:
     """Text of a block and its inline elements; blocks within it have their own points."""
     out, todo = [], list(reversed(block.children))
