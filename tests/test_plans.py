@@ -83,3 +83,10 @@ def test_review_sample_ignores_file_splits(spark):
     one = {r.id for r in review_sample(rows.repartition(3), 0.01).collect()}
     two = {r.id for r in review_sample(rows.repartition(11), 0.01).collect()}
     assert one == two and 100 < len(one) < 320
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    from stratalog.plans.mining import near_duplicates
+
+    plan = near_duplicates(spark.createDataFrame([("a b c d e",), ("a b c d f",)], "message string"))._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()
