@@ -174,24 +174,35 @@ def id_gaps(bronze: DataFrame) -> DataFrame:
     """Missing id ranges between consecutive distinct ids.
 
     A gap starts after an id ``a`` whose successor is missing and ends before
-    the next present id ``b``, whose predecessor is missing. Both kinds of
-    bounds are found with anti joins, then paired by numbering them together
-    in order (ends sort before starts on equal values), so no global window
-    runs in one task.
+    the next present id ``b``, whose predecessor is missing. Ids are kept as the
+    bits of words of 64, so that each task sums up its ids before they are moved
+    and both kinds of bounds are found by shifting a word. The bounds are then
+    paired by numbering them together in order (ends sort before starts on equal
+    values), so no global window runs in one task.
     """
-    ids = bronze.select("id").distinct()
-    nxt = ids.select((F.col("id") - 1).alias("id"))
-    prv = ids.select((F.col("id") + 1).alias("id"))
     lo, hi = bronze.agg(F.min("id"), F.max("id")).first()
     if lo is None:
         lo = hi = 0
-    starts = ids.join(nxt, "id", "left_anti").where(F.col("id") < F.lit(hi)).select(
-        "id", F.lit(1).alias("kind")
+    words = bronze.groupBy(F.shiftright("id", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(id & 63 as int)))").alias("bits")
     )
-    ends = ids.join(prv, "id", "left_anti").where(F.col("id") > F.lit(lo)).select(
-        "id", F.lit(0).alias("kind")
+    # A word's outermost bits are also needed by the words beside it.
+    beside = words.selectExpr(
+        "stack(3, word, bits, 0L, 0L, word + 1, 0L, shiftrightunsigned(bits, 63), 0L,"
+        " word - 1, 0L, 0L, shiftleft(bits, 63)) as (word, bits, before, after)"
+    ).groupBy("word").agg(*(F.bit_or(c).alias(c) for c in ("bits", "before", "after")))
+    bounds = (
+        beside.selectExpr(
+            "word",
+            "stack(2, 1, bits & ~(shiftrightunsigned(bits, 1) | after),"
+            " 0, bits & ~(shiftleft(bits, 1) | before)) as (kind, found)",
+        )
+        .where("found <> 0")
+        .selectExpr("word", "kind", "explode(filter(sequence(0, 63), i -> shiftrightunsigned(found, i) & 1 = 1)) as bit")
+        .select((F.shiftleft("word", 6) + F.col("bit")).alias("id"), "kind")
+        .where(F.when(F.col("kind") == 1, F.col("id") < F.lit(hi)).otherwise(F.col("id") > F.lit(lo)))
     )
-    numbered = dense_number(starts.unionByName(ends), ["id", "kind"], id_col="seq")
+    numbered = dense_number(bounds, ["id", "kind"], id_col="seq")
     pairs = numbered.withColumn("pair", F.floor((F.col("seq") - 1) / 2)).groupBy("pair").agg(
         F.max(F.when(F.col("kind") == 1, F.col("id"))).alias("a"),
         F.max(F.when(F.col("kind") == 0, F.col("id"))).alias("b"),

@@ -1,13 +1,14 @@
 """Queries that SQL cannot state, checked against plain-Python versions of their rules."""
 
 import json
+import random
 import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from stratalog.plans import approx, landing, mining, replies
+from stratalog.plans import approx, bronze_reports, landing, mining, replies
 from tests.conftest import data_dir
 
 WS = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
@@ -281,3 +282,15 @@ def test_approx_quantile_ranks(spark):
         vals = lat[r.service]
         for q, v in ((0.5, r.p50), (0.95, r.p95)):
             assert rank_ok(vals, v, q, max(1, 0.01 * len(vals))), (r.service, q)
+
+
+@pytest.mark.parametrize("spread", [150, 3000])
+def test_id_gaps_over_the_whole_range_of_ids(spark, spread):
+    rng = random.Random(spread)
+    least = -(1 << 63)
+    ids = [rng.randrange(-spread, spread) for _ in range(400)] + [-1, 0, 63, 64, 127]
+    for some in (ids, [least, least + 1, least + 3], [5, 5], []):
+        present = sorted(set(some))
+        expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(present, present[1:]) if b > a + 1]
+        found = bronze_reports.id_gaps(spark.createDataFrame([(i,) for i in some], "id long"))
+        assert sorted(map(tuple, found.collect())) == expected
