@@ -10,6 +10,7 @@ labelled texts hardly ever put side by side is in none of their languages.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -153,11 +154,23 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.string()), batch.column(1), features, pairs], ["doc_id", "lang", "features", "pairs"])
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model, fitted on the summaries of all sampled texts."""
+    langs, features, pairs = [], [], []
+    for batch in batches:
+        langs += batch.column(1).to_pylist()
+        features += [np.frombuffer(x.as_buffer(), np.float16) for x in batch.column(2)]
+        pairs += [np.frombuffer(x.as_buffer(), np.uint32).reshape(2, -1) for x in batch.column(3)]
+    model = fit(np.array(features, np.float16).reshape(-1, BUCKETS), langs, pairs)
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+
 def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Fit a model on labelled rows outside the held-out quarter.
 
     Languages share the bounded sample evenly; its rows are picked by a hash of
-    the doc_id. Rows without a doc_id, text or lang are not used.
+    the doc_id. Rows without a doc_id, text or lang are not used. The sample is
+    fitted within a task, so that the driver holds the finished model alone.
     """
     rows = documents.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -167,11 +180,8 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
     limit = F.lit(0)
     for lang, n in counts.items():
         limit = F.when(F.col("lang") == lang, min(1_000_000, int(1_000_000 * training_rows / len(counts) / n) + 1)).otherwise(limit)
-    # Tasks read the texts; only numbers of bounded size come to the driver.
-    sample = rows.where(place < limit).select("doc_id", "lang", "text").mapInArrow(_summaries, "doc_id string, lang string, features binary, pairs binary").collect()
-    sample.sort(key=lambda r: (r["doc_id"], r["features"]))
-    features = np.array([np.frombuffer(r["features"], np.float16) for r in sample], np.float32).reshape(-1, BUCKETS)
-    return fit(features, [r["lang"] for r in sample], [np.frombuffer(r["pairs"], np.uint32).reshape(2, -1) for r in sample])
+    sample = rows.where(place < limit).select("doc_id", "lang", "text").mapInArrow(_summaries, "doc_id string, lang string, features binary, pairs binary")
+    return pickle.loads(sample.repartition(1).sortWithinPartitions("doc_id", "features").mapInArrow(_fitted, "model binary").first()["model"])
 
 
 def predictor(model: LanguageModel):
