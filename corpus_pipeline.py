@@ -22,7 +22,7 @@ BATCH_ROWS = "1000"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that have no language.
+    """Give every document its language, and drop those that have none.
 
     As the first stage, it sets the session's batch size for all of them.
     """
@@ -46,8 +46,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs, tokenizer_file())
+    """Pack the documents into training sequences of one language each."""
+    return pack_documents(docs, tokenizer_file(), apart="lang")
 
 
 STAGES = [

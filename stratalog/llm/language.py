@@ -184,14 +184,21 @@ def train(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageM
     return pickle.loads(sample.repartition(1).sortWithinPartitions("doc_id", "features").mapInArrow(_fitted, "model binary").first()["model"])
 
 
-def predictor(model: LanguageModel):
-    """A column function of texts, giving lang_pred, score and ambiguous."""
+def predictor(model: LanguageModel, only_known: bool = False):
+    """A column function of texts, giving lang_pred, score and ambiguous.
+
+    With ``only_known``, texts in none of the model's languages are ``und`` with
+    score 0, like texts without letters.
+    """
+
+    def readable(text: str) -> bool:
+        return bool(_LETTER.search(text)) and not (only_known and model.foreign(text))
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
         names = np.full(len(texts), UNDETERMINED, object)
         scores, unsure = np.zeros(len(texts)), np.zeros(len(texts), bool)
-        known = [i for i, t in enumerate(texts) if model.languages and t.is_valid and _LETTER.search(t.as_py())]
+        known = [i for i, t in enumerate(texts) if model.languages and t.is_valid and readable(t.as_py())]
         for first in range(0, len(known), 256):
             rows = known[first : first + 256]
             best, scores[rows], unsure[rows] = model.decode(np.array([ngram_features(texts[i].as_py()) for i in rows]))
@@ -215,20 +222,22 @@ def identify(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents that are in one of the labelled languages.
+    """The documents that are in one of the labelled languages, with that language.
 
     Rows go whose text is null, has no letters or is in none of the languages,
-    such as text in another script. Without labels all texts with letters stay.
+    such as text in another script. In the others ``lang`` becomes the predicted
+    language, as labels may be missing or wrong; a label stays where the text is
+    ambiguous. Without labels all texts with letters stay as they are.
     """
     model = train(documents)
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
 
-    @F.arrow_udf("boolean")
-    def stays(texts: pa.Array) -> pa.Array:
-        return pa.array([t.is_valid and bool(_LETTER.search(t.as_py())) and not model.foreign(t.as_py()) for t in texts])
-
-    return documents.where(stays("text"))
+    # Spark repeats deterministic functions: here once for the filter and once for the label.
+    predict = predictor(model, only_known=True).asNondeterministic()
+    found = documents.select("*", predict("text").alias("found")).where("found.score > 0")
+    label = F.when(F.col("found.ambiguous"), F.col("lang"))
+    return found.withColumn("lang", F.coalesce(label, "found.lang_pred")).select(documents.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratalog.llm.staged import small_batches, written
@@ -117,18 +117,21 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, tokenizer_json: str, apart: str | None = None) -> DataFrame:
     """Every document's tokens and one closing token, in pieces of sequence length.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian
-    32-bit numbers) and a number ``row`` for each piece, written to the shared folder.
+    32-bit numbers), the document's column ``apart``, if given, and a number ``row``
+    for each piece, written to the shared folder.
     """
+    kept = [apart] if apart else []
 
-    def batch(ids: pa.Array, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    def batch(texts: pa.RecordBatch, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         rows, starts, tokens = zip(*pieces)
         start = np.array(starts, np.int64)
         columns = [pa.array(start // SEQUENCE_TOKENS, pa.int32()), pa.array(start), pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())]
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), *columns], ["doc_id", "piece", "start", "length", "ids"])
+        ids, *others = (texts.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", *kept))
+        return pa.RecordBatch.from_arrays([ids, *columns, *others], ["doc_id", "piece", "start", "length", "ids", *kept])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
@@ -140,12 +143,13 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
                 pieces += [(i, at // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
                 held += len(ids) // 4
                 if held > _BATCH_TOKENS:
-                    yield batch(texts.column(0), pieces)
+                    yield batch(texts, pieces)
                     pieces, held = [], 0
             if pieces:
-                yield batch(texts.column(0), pieces)
+                yield batch(texts, pieces)
 
-    pieces = documents.select("doc_id", "text").mapInArrow(cut, PIECE)
+    schema = ", ".join([PIECE, *(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept)])
+    pieces = documents.select("doc_id", "text", *kept).mapInArrow(cut, schema)
     with small_batches(documents.sparkSession):
         return written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
 
@@ -207,16 +211,29 @@ def _places(group: pa.Table) -> pa.Table:
     return pa.table([group["row"], pa.array(first + sequence), pa.array(offset)], ["row", "sequence_id", "offset"])
 
 
-def place_pieces(pieces: DataFrame) -> DataFrame:
+def _dealt_apart(short: DataFrame, apart: str) -> DataFrame:
+    """Deal pieces into buckets, each of which holds one value of ``apart``."""
+    sizes = short.groupBy(F.col(apart).alias("value")).agg(F.expr(f"count(*) div {GROUP_PIECES} + 1").alias("groups"))
+    # There is one row for each value.
+    numbered = sizes.withColumn("next", F.sum("groups").over(Window.orderBy("value")))
+    bucket = F.col("next") - 1 - F.pmod(F.xxhash64("row"), F.col("groups"))
+    return short.join(F.broadcast(numbered), F.col(apart).eqNullSafe(F.col("value"))).select("row", "length", bucket.alias("bucket"))
+
+
+def place_pieces(pieces: DataFrame, apart: str | None = None) -> DataFrame:
     """Assign every piece a place in a training sequence.
 
     Needs ``row`` (a number of its own for each piece) and ``length`` (1 to 4096).
     Adds ``sequence_id`` and ``offset`` in place of ``row``. Only these numbers go
-    through the packing, so tokens aren't moved for it.
+    through the packing, so tokens aren't moved for it. Pieces that differ in the
+    column ``apart``, one of few values, share no sequence.
     """
-    short = pieces.where(F.col("length") < SEQUENCE_TOKENS).select("row", "length")
-    groups = short.count() // GROUP_PIECES + 1
-    dealt = short.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    short = pieces.where(F.col("length") < SEQUENCE_TOKENS)
+    if apart:
+        dealt = _dealt_apart(short, apart)
+    else:
+        groups = short.count() // GROUP_PIECES + 1
+        dealt = short.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("bucket"))
     places = dealt.groupBy("bucket").applyInArrow(_places, "row long, sequence_id long, offset long")
     # A piece that fills a sequence needs no partner.
     return pieces.join(places, "row", "left").withColumns(
@@ -224,7 +241,7 @@ def place_pieces(pieces: DataFrame) -> DataFrame:
     ).drop("row")
 
 
-def pack_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_json: str, apart: str | None = None) -> DataFrame:
     """Assign every piece of every document a place in a training sequence.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document
@@ -232,9 +249,11 @@ def pack_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     ``sequence_id`` and ``offset``. The ids of a sequence's pieces, joined by
     offset, are the sequence: at most 4096 tokens without gaps. Only longer
     documents are cut. Null and empty texts are just the closing token. Repeated
-    rows are packed each; other columns are ignored.
+    rows are packed each. With ``apart``, a column of few values such as the
+    language, each sequence holds documents of one value, which is returned too;
+    other columns are ignored.
     """
-    return place_pieces(tokenized_pieces(documents, tokenizer_json))
+    return place_pieces(tokenized_pieces(documents, tokenizer_json, apart), apart)
 
 
 def tokenizer_file(path: str | None = None) -> str:
