@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +37,23 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # encoded as a whole.
 _WHOLE = ("<|", "Σ", "\x1c", "\x1d", "\x1e", "\x1f")
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-# About the memory for remembered words; there are two such tables, each with a
-# predecessor.
-_REMEMBERED_BYTES = 32 << 20
+# About the memory for remembered texts; as much again is held by those before them.
+_REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 200
 # Tokens that a task hands on at once.
 _BATCH_TOKENS = 1 << 20
-
-
-class _Remembered:
-    """Token ids by text. When they take up their share of memory, only those asked
-    for since the last time are kept."""
-
-    def __init__(self, make: Callable[[list[str]], Iterable[bytes]]):
-        self.make, self.now, self.old, self.held = make, {}, {}, 0
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        new = set(texts).difference(self.now)
-        if new:
-            if self.held > _REMEMBERED_BYTES:
-                self.now, self.old, self.held, new = {}, self.now, 0, set(texts)
-            found = {t: self.old[t] for t in new if t in self.old}
-            rest = list(new.difference(found))
-            found.update(zip(rest, self.make(rest)))
-            self.held += _ENTRY_BYTES * len(found) + 5 * sum(map(len, found))
-            self.now.update(found)
-        return map(self.now.__getitem__, texts)
+# Characters of the documents that are encoded together, so that they share the
+# search for new words. A longer document is encoded alone.
+_TOGETHER = 1 << 16
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit token ids, remembering words."""
+    """Encodes texts to little-endian 32-bit token ids, remembering words and the
+    stretches between white space that they stand in.
+
+    When these take up their share of memory, only those asked for since the last
+    time are kept.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -82,9 +69,11 @@ class WordEncoder:
         vocabulary, mark = plain["model"]["vocab"], plain["model"]["end_of_word_suffix"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
-        self.words, self.chunks = _Remembered(self._words), _Remembered(self._chunks)
+        self.now: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.held = 0
 
-    def _words(self, words: list[str]) -> Iterable[bytes]:
+    def _words(self, words: list[str]) -> list[bytes]:
         """Encodes all words as one text; the last token of each carries the mark of a word's end."""
         ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
@@ -93,17 +82,49 @@ class WordEncoder:
         packed = ids.tobytes()
         return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
-    def _chunks(self, chunks: list[str]) -> Iterable[bytes]:
-        # Most chunks are one word of letters, which the pattern need not look at.
-        parts = [[c] if c.isalpha() else _WORDS.findall(c) for c in chunks]
-        codes = self.words.of([w for p in parts for w in p])
-        return [b"".join(islice(codes, len(p))) for p in parts]
+    def _unknown(self, texts: Iterable[str]) -> set[str]:
+        """Those of ``texts`` that aren't remembered, even from before."""
+        new = set(filterfalse(self.now.__contains__, texts))
+        self._keep({t: self.old[t] for t in filter(self.old.__contains__, new)})
+        return new.difference(self.now) if self.old else new
 
-    def encode(self, text: str) -> bytes:
-        if any(x in text for x in _WHOLE):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
-        return b"".join(self.chunks.of(chunks))
+    def _keep(self, found: dict[str, bytes]) -> None:
+        self.held += _ENTRY_BYTES * len(found) + 5 * sum(map(len, found))
+        self.now.update(found)
+
+    def _learn(self, chunks: list[str]) -> None:
+        if self.held > _REMEMBERED_BYTES:
+            self.now, self.old, self.held = {}, self.now, 0
+        new = self._unknown(chunks)
+        # Most chunks are one word of letters, which the pattern need not look at.
+        parts = {c: _WORDS.findall(c) for c in new if not c.isalpha()}
+        words = list(new.difference(parts) | self._unknown(chain.from_iterable(parts.values())))
+        if words:
+            self._keep(dict(zip(words, self._words(words))))
+        self._keep({c: b"".join(map(self.now.__getitem__, p)) for c, p in parts.items() if p != [c]})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [any(x in t for x in _WHOLE) for t in texts]
+        chunks = [[] if w else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower().split() for t, w in zip(texts, whole)]
+        self._learn(list(chain.from_iterable(chunks)))
+        known = self.now.__getitem__
+        return [
+            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(known, c))
+            for t, w, c in zip(texts, whole, chunks)
+        ]
+
+
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of up to ``_TOGETHER`` characters or one text."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > _TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -138,8 +159,9 @@ def tokenized_pieces(documents: DataFrame, tokenizer_json: str, apart: str | Non
         end, step = np.array([END_TOKEN], "<u4").tobytes(), 4 * SEQUENCE_TOKENS
         for texts in batches:
             pieces, held = [], 0
-            for i, text in enumerate(texts.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
+            encoded = map(encoder.encode, _groups(text.as_py() or "" for text in texts.column(1)))
+            for i, ids in enumerate(chain.from_iterable(encoded)):
+                ids += end
                 pieces += [(i, at // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
                 held += len(ids) // 4
                 if held > _BATCH_TOKENS:
