@@ -17,6 +17,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 # its neighbours) or separators that only Python takes for white space are
 # encoded as a whole.
 _WHOLE = ("<|", "Σ", "\x1c", "\x1d", "\x1e", "\x1f")
+# A letter and the single mark after it are words of their own. Set apart, they
+# leave fewer distinct chunks to remember.
+_CLOSING = r"([a-zß-öø-ÿ])([.,;:!?]\s)"
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 # About the memory for remembered texts; as much again is held by those before them.
 _REMEMBERED_BYTES = 64 << 20
@@ -44,7 +48,7 @@ _ENTRY_BYTES = 200
 _BATCH_TOKENS = 1 << 20
 # Characters of the documents that are encoded together, so that they share the
 # search for new words. A longer document is encoded alone.
-_TOGETHER = 1 << 16
+_TOGETHER = 1 << 21
 
 
 class WordEncoder:
@@ -63,7 +67,7 @@ class WordEncoder:
         # Words are split and lower-cased here, so they need the vocabulary alone.
         plain = json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": []}
         bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
-        spaces = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        spaces = {"type": "CharDelimiterSplit", "delimiter": " "}
         plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [spaces, bytewise]}
         self.plain = Tokenizer.from_str(json.dumps(plain))
         vocabulary, mark = plain["model"]["vocab"], plain["model"]["end_of_word_suffix"]
@@ -105,12 +109,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [any(x in t for x in _WHOLE) for t in texts]
-        chunks = [[] if w else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower().split() for t, w in zip(texts, whole)]
-        self._learn(list(chain.from_iterable(chunks)))
-        known = self.now.__getitem__
+        split = ["" if w else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower() for t, w in zip(texts, whole)]
+        # Other white space may stay within a chunk, as no word spans it.
+        chunks = pc.ascii_split_whitespace(pc.replace_substring_regex(pa.array(split, pa.large_string()), _CLOSING, r"\1 \2"))
+        # Each distinct chunk is looked up once, however often it stands in the texts.
+        coded = chunks.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(map(self.now.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, ids), pa.scalar(b"", pa.large_binary()))
         return [
-            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if w else b"".join(map(known, c))
-            for t, w, c in zip(texts, whole, chunks)
+            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if w else j.as_py()
+            for t, w, j in zip(texts, whole, joined)
         ]
 
 
